@@ -6,9 +6,9 @@ WITH parsed AS (
 fields AS (
   SELECT
     CASE WHEN json_type(j, '$.inicio') = 'VARCHAR'
-         THEN try_strptime(json_extract_string(j, '$.inicio'), ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S%z']) END AS window_start,
+         THEN try_strptime(regexp_replace(json_extract_string(j, '$.inicio'), 'Z$', '+00:00'), ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S%z']) END AS window_start,
     CASE WHEN json_type(j, '$.fim') = 'VARCHAR'
-         THEN try_strptime(json_extract_string(j, '$.fim'), ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S%z']) END AS window_end,
+         THEN try_strptime(regexp_replace(json_extract_string(j, '$.fim'), 'Z$', '+00:00'), ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S%z']) END AS window_end,
     CASE WHEN json_type(j, '$.conteudo') = 'VARCHAR' THEN json_extract_string(j, '$.conteudo') END AS hashtag,
     CASE WHEN json_type(j, '$.contagem') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.contagem') AS BIGINT) END AS occurrences
   FROM parsed
