@@ -55,7 +55,7 @@ def hashtag_counts_by_date(posts: DataFrame, min_units: int = ANY_HASHTAG_UNITS)
 def hashtag_counts_by_outlet(posts: DataFrame) -> DataFrame:
     """``username, hashtag, occurrences``: strict hashtags per posting account."""
     counts = count_by(hashtag_tokens(posts, keep=["username"]), ["username", "hashtag"])
-    return counts.orderBy(F.col("username").asc(), *by_frequency("hashtag"))
+    return counts.orderBy(F.col("username").asc_nulls_last(), *by_frequency("hashtag"))
 
 
 def hashtag_spellings(posts: DataFrame) -> DataFrame:

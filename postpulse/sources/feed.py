@@ -84,9 +84,20 @@ def good_records(feed: DataFrame) -> DataFrame:
     )
 
 
+def _keeps_a_parsed_field() -> Column:
+    """Always true, but keeps ``date`` in the scan.
+
+    Spark refuses to scan CSV files for the corrupt-record column alone
+    (without any parsed field it could not tell which records are corrupt).
+    The optimizer does not fold this condition away, so queries that only
+    count or list bad records still request one parsed column.
+    """
+    return F.col("date").isNull() | F.col("date").isNotNull()
+
+
 def bad_records(feed: DataFrame) -> DataFrame:
     """Records that could not be parsed: ``file_name`` and the raw ``record`` text."""
-    return feed.where(F.col(CORRUPT_COLUMN).isNotNull()).select(
+    return feed.where(F.col(CORRUPT_COLUMN).isNotNull() & _keeps_a_parsed_field()).select(
         "file_name", F.col(CORRUPT_COLUMN).alias("record")
     )
 
@@ -104,11 +115,20 @@ def with_record_status(feed: DataFrame) -> DataFrame:
 def list_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file in the feed folder, empty ones included: ``file_name, arrived_at``.
 
-    Uses the binary-file source for its listing only; file contents are not
-    read because the ``content`` column is never selected.
+    File scans skip zero-byte files, so the folder is listed through the
+    Hadoop FileSystem API instead, as Spark's own file index lists it: file
+    names and modification times only, hidden files (``_`` or ``.``
+    prefixes) left out.  Arrival time is the modification time.
     """
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("modificationTime").alias("arrived_at"),
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    rows = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isFile() and not name.startswith(("_", ".")):
+            rows.append((name, status.getModificationTime()))
+    listed = spark.createDataFrame(rows, "file_name string, mtime_ms long")
+    return listed.select(
+        "file_name", F.timestamp_millis(F.col("mtime_ms")).alias("arrived_at")
     )
