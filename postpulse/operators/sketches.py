@@ -22,11 +22,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.operators.counts import by_frequency
-from postpulse.operators.ranking import top_k
 from postpulse.operators.tokens import ANY_HASHTAG_UNITS, hashtag_tokens, word_tokens
 
 SUMMARY_SIZE = 1000
@@ -56,32 +55,54 @@ def _misra_gries(k: int):
     return summarize
 
 
-def heavy_hitters(items: DataFrame, k: int = SUMMARY_SIZE) -> DataFrame:
-    """Merged Misra-Gries summary of column ``item``: ``item, estimate``.
+def merged_summaries(items: DataFrame, k: int = SUMMARY_SIZE) -> DataFrame:
+    """Per-task summaries of column ``item`` added up: ``item, counter, slack``.
 
-    ``estimate`` is never below the exact count and exceeds it by at most
-    ``N / (k + 1)``.  Only words kept by some task's summary appear.
+    Word rows carry the summed counters; one row with a null ``item``
+    carries the total slack.  The input to the aggregation is at most
+    ``k + 1`` rows per task, whatever the vocabulary.
     """
     summaries = items.select("item").mapInPandas(_misra_gries(k), SUMMARY_SCHEMA)
-    total_slack = summaries.agg(F.sum("slack").alias("s")).scalar()
-    merged = (
-        summaries.where(F.col("item").isNotNull())
-        .groupBy("item")
-        .agg(F.sum("counter").alias("counter"))
+    return summaries.groupBy("item").agg(
+        F.sum("counter").alias("counter"), F.sum("slack").alias("slack")
     )
-    return merged.select(
-        "item",
-        (F.col("counter") + F.floor(total_slack / (k + 1))).cast("long").alias("estimate"),
+
+
+def _estimate(counter, total_slack, k: int):
+    return (counter + F.floor(F.coalesce(total_slack, F.lit(0)) / (k + 1))).cast("long")
+
+
+def heavy_hitters(items: DataFrame, k: int = SUMMARY_SIZE) -> DataFrame:
+    """Every word kept by some task's summary, with ``estimate``.
+
+    ``estimate`` is never below the exact count and exceeds it by at most
+    ``N / (k + 1)``.
+    """
+    merged = merged_summaries(items, k)
+    total_slack = merged.where(F.col("item").isNull()).agg(F.sum("slack")).scalar()
+    return merged.where(F.col("item").isNotNull()).select(
+        "item", _estimate(F.col("counter"), total_slack, k).alias("estimate")
     )
 
 
 def approx_top_words(posts: DataFrame, n: int = 20, k: int = SUMMARY_SIZE) -> DataFrame:
-    """Estimated ``n`` most used words: ``word, occurrences`` most used first."""
+    """Estimated ``n`` most used words: ``word, occurrences`` most used first.
+
+    The slack row is sorted ahead of the words, so one bounded top-``n + 1``
+    sort returns both the slack and the leading words; the slack is then
+    spread over those ``n + 1`` rows only.  Every word's estimate adds the
+    same amount, so ranking by summed counters is ranking by estimates.
+    """
     words = word_tokens(posts).select(F.col("word").alias("item"))
-    est = heavy_hitters(words, k).select(
-        F.col("item").alias("word"), F.col("estimate").alias("occurrences")
-    )
-    return top_k(est, by_frequency("word"), n).drop("rank").orderBy(*by_frequency("word"))
+    merged = merged_summaries(words, k)
+    order = [F.col("item").isNull().desc(), F.col("counter").desc(), F.col("item").asc()]
+    head = merged.orderBy(*order).limit(n + 1)
+    total_slack = F.max(F.when(F.col("item").isNull(), F.col("slack"))).over(Window.partitionBy())
+    out = head.select(
+        F.col("item").alias("word"),
+        _estimate(F.col("counter"), total_slack, k).alias("occurrences"),
+    ).where(F.col("word").isNotNull())
+    return out.orderBy(*by_frequency("word"))
 
 
 def approx_distinct_hashtags_by_date(posts: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -14,9 +14,27 @@ from postpulse import POST_COLUMNS
 POST_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in POST_COLUMNS])
 
 
-def read_posts(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet posts table (a file or a folder of files)."""
-    return spark.read.parquet(path).select(*POST_COLUMNS)
+def read_posts(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Read a Parquet posts table (a file or a folder of files).
+
+    Parquet splits at row groups, so a small table stored as one file with
+    one row group is scanned by a single task, and tokenizing it would use
+    one core.  With ``spread`` (the default) a table that yields fewer scan
+    splits than the cluster has cores is spread round-robin over the cores.
+    Few splits means a small table (at most one file-split size per split),
+    so the extra exchange is cheap; tables with enough splits, as any large
+    table has, are read as they are with no exchange.
+    """
+    posts = spark.read.parquet(path).select(*POST_COLUMNS)
+    return spread_small_input(posts) if spread else posts
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Repartition ``df`` over all cores when it has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_post_csv(
