@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.operators import counts, quality, ranking, rollups, sketches, tokens, windows
+from postpulse.operators import counts, quality, ranking, rollups, sketches, tokens, trends, windows
 from postpulse.plans.workspace import new_folder
 from postpulse.sources.posts import read_posts
 from postpulse.sources.window_export import export_rows, read_export_lines, write_export
@@ -168,3 +168,18 @@ def windowed_hashtag_backfill(
     export_folder = export_folder or new_folder(spark, "windowed_hashtag_backfill")
     write_export(windows.windowed_hashtag_counts(posts(spark, data_dir)), export_folder)
     return export_rows(read_export_lines(spark, export_folder))
+
+
+def rising_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, the ten hashtags whose uses grew most over the day before."""
+    return trends.rising_hashtags(posts(spark, data_dir))
+
+
+def hashtag_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last use of each hashtag and the outlet that used it first."""
+    return trends.hashtag_first_seen(posts(spark, data_dir))
+
+
+def outlet_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, records with text and hashtag uses per outlet and posting date."""
+    return trends.outlet_daily_activity(posts(spark, data_dir))
