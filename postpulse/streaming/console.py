@@ -75,6 +75,24 @@ def start_console_leaderboards(
     return queries
 
 
+def start_console_sink(
+    ranking: DataFrame,
+    checkpoint: str,
+    rows: int = ROWS,
+    interval: str | None = "10 seconds",
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Print a complete-mode ranking with Spark's own console sink (first ``rows`` rows)."""
+    writer = (
+        ranking.writeStream.outputMode("complete")
+        .format("console")
+        .option("numRows", rows)
+        .option("truncate", "false")
+        .option("checkpointLocation", checkpoint)
+    )
+    return with_trigger(writer, interval, available_now).start()
+
+
 def read_last_shown(spark: SparkSession, snapshots: str) -> DataFrame:
     """The rows each ranking showed after its latest trigger: ``ranking, rank, date, key, occurrences``."""
     shown = spark.read.parquet(snapshots)
