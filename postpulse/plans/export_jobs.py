@@ -17,10 +17,10 @@ RANGE_LAST_DAY = "2025-06-25"
 def window_export_load(
     spark: SparkSession, export_folder: str, quarantine: str | None = None
 ) -> DataFrame:
-    """Validated, de-duplicated export rows; bad lines are written to ``quarantine``."""
+    """Validated, de-duplicated export rows; bad lines are written to a new ``quarantine`` table."""
     lines = read_export_lines(spark, export_folder)
     quarantine = quarantine or new_folder(spark, "export_quarantine")
-    export_rejects(lines).write.mode("overwrite").parquet(quarantine)
+    export_rejects(lines).write.parquet(quarantine)
     return export_rows(lines)
 
 

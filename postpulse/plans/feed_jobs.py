@@ -105,7 +105,7 @@ def _leaderboard(start, spark, feed_folder, table, checkpoint, files_per_trigger
         files_per_trigger=files_per_trigger,
     )
     run_to_end(q, WAIT_SECONDS)
-    return spark.read.parquet(table)
+    return leaderboards.read_leaderboard(spark, table)
 
 
 def hashtag_leaderboard_stream(

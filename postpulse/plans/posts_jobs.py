@@ -141,9 +141,12 @@ def timed_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_time_rejects(
     spark: SparkSession, data_dir: str, quarantine: str | None = None
 ) -> DataFrame:
-    """Posts whose date or hour cannot be read, written to a quarantine table and read back."""
+    """Posts whose date or hour cannot be read, written to a quarantine table and read back.
+
+    ``quarantine`` names a new table; an existing path is never overwritten.
+    """
     quarantine = quarantine or new_folder(spark, "post_time_rejects")
-    quality.post_time_rejects(posts(spark, data_dir)).write.mode("overwrite").parquet(quarantine)
+    quality.post_time_rejects(posts(spark, data_dir)).write.parquet(quarantine)
     return spark.read.parquet(quarantine)
 
 
@@ -162,7 +165,8 @@ def windowed_hashtag_backfill(
 ) -> DataFrame:
     """Recount all sliding windows from posts and write them as export JSON lines.
 
-    Output replaces earlier output of the same days in ``export_folder``;
+    Output supersedes earlier backfills of the same days in
+    ``export_folder`` (see :func:`postpulse.sources.window_export.write_export`);
     the rows are read back through the export reader.
     """
     export_folder = export_folder or new_folder(spark, "windowed_hashtag_backfill")

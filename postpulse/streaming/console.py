@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.operators import counts
 from postpulse.streaming.leaderboards import feed_posts
-from postpulse.streaming.runner import with_trigger
+from postpulse.streaming.runner import with_trigger, write_batch_once
 
 ROWS = 20
 
@@ -40,12 +40,13 @@ def _show(name: str, key: str, order: list, rows: int, snapshots: str | None):
         if snapshots:
             date = F.col("date") if "date" in top.columns else F.lit(None).cast("string")
             path = f"{snapshots}/ranking={name}/batch={batch_id}"
-            top.select(
+            shown = top.select(
                 F.row_number().over(Window.orderBy(*order)).alias("rank"),
                 date.alias("date"),
                 F.col(key).alias("key"),
                 "occurrences",
-            ).write.mode("overwrite").parquet(path)
+            )
+            write_batch_once(shown, path)
             top = batch.sparkSession.read.parquet(path).orderBy("rank")
         print(f"=== {name} after trigger {batch_id} ===", flush=True)
         top.show(rows, truncate=False)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 LATE_ROWS_KEY = "spark.sql.streaming.statefulOperator.allowMultiple"
@@ -53,3 +53,24 @@ def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> S
     if exc is not None:
         raise RuntimeError(f"streaming query failed: {exc}")
     return query
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def write_batch_once(batch: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write one micro-batch's rows to ``path`` exactly once, deleting nothing.
+
+    A trigger retried after a failure runs again with the same batch id and
+    rows.  If its earlier attempt committed (the ``_SUCCESS`` marker exists)
+    the rows are already there and nothing is written; an attempt that did
+    not commit left no data files (Spark's default commit protocol moves
+    task files into place only at job commit), so appending writes the
+    single copy.
+    """
+    if _path_exists(batch.sparkSession, f"{path}/_SUCCESS"):
+        return
+    batch.write.mode("append").format(fmt).save(path)

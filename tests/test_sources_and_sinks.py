@@ -61,12 +61,18 @@ def test_native_console_sink_prints_ranking(spark, scratch):
     assert sum(p["numInputRows"] for p in progress) == sum(len(lines) for _, lines in feeds.PACED)
 
 
+def _files(folder):
+    return sorted(os.path.join(d, f) for d, _, fs in os.walk(folder) for f in fs if f.endswith(".json"))
+
+
 def test_backfill_replaces_earlier_output(spark, scratch):
     out = os.path.join(scratch, "export")
     first = posts_jobs.windowed_hashtag_backfill(spark, H.sf_dir("sf0.001"), export_folder=out).count()
+    files_after_first = _files(out)
     again = posts_jobs.windowed_hashtag_backfill(spark, H.sf_dir("sf0.001"), export_folder=out)
     assert again.count() == first
     lines = read_export_lines(spark, out)
-    assert lines.count() == first  # no line written twice
+    assert lines.count() == first  # no line read twice
+    assert set(files_after_first) < set(_files(out))  # earlier files are kept, not deleted
     assert export_rows(lines).agg(F.sum("occurrences")).first()[0] == posts_jobs.windowed_hashtag_counts(
         spark, H.sf_dir("sf0.001")).agg(F.sum("occurrences")).first()[0]

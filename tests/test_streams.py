@@ -155,3 +155,13 @@ def test_file_watermarks_follow_arrival_order(spark, scratch):
     assert got["f01.csv"] is None
     assert got["f02.csv"] == T(2024, 1, 1, 10, 25, 10)
     assert got["f04.csv"] == T(2024, 1, 1, 11, 0)
+
+
+def test_batch_outputs_are_written_once(spark, scratch):
+    from postpulse.streaming.runner import write_batch_once
+
+    path = os.path.join(scratch, "table", "batch=3")
+    df = spark.range(5)
+    write_batch_once(df, path)
+    write_batch_once(df, path)  # a retried trigger finds its committed output
+    assert spark.read.parquet(path).count() == 5
