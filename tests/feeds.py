@@ -1,4 +1,4 @@
-"""Invented feed files for streaming tests, written with increasing modification times."""
+"""Feed files made up for streaming tests, written with increasing modification times."""
 
 from __future__ import annotations
 

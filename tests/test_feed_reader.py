@@ -9,7 +9,8 @@ from postpulse.sources.feed import bad_records, good_records, list_feed_files, r
 
 BOM = "﻿"
 
-# Invented exports imitating the feed's irregularities.
+# Exports made up for the test, imitating the feed's irregularities
+# (some records are deliberately broken).
 FILES = {
     "a_1.csv": BOM + "\t\t\r\n".join([
         'date,"hour","text","source","username","hashtags"',

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from postpulse.functions.text import utf16_longer_than, utf16_units
 from postpulse.operators.tokens import hashtag_tokens, post_tokens, word_tokens
 
-# Each case: text, strict hashtags, all hashtags, words (keys one post contributes).
+# Post texts made up for the test.  Each case: text, strict hashtags, all
+# hashtags, words (the keys one post contributes).
 CASES = [
     ("#vídeo #VÍDEO", ["#VÍDEO", "#VÍDEO"], ["#VÍDEO", "#VÍDEO"], ["#VÍDEO", "#VÍDEO"]),
     ("# ## #a", ["##", "#A"], ["#", "##", "#A"], []),
@@ -41,11 +42,11 @@ def test_hashtag_and_word_keys(spark):
     strict = _by_post(hashtag_tokens(posts, keep=["date"], min_units=2), "hashtag")
     loose = _by_post(hashtag_tokens(posts, keep=["date"], min_units=1), "hashtag")
     words = _by_post(word_tokens(posts, keep=["date"]), "word")
-    for i, (text, q1, q2, q4) in enumerate(CASES):
+    for i, (text, want_strict, want_all, want_words) in enumerate(CASES):
         key = str(i)
-        assert strict.get(key, Counter()) == Counter(q1), text
-        assert loose.get(key, Counter()) == Counter(q2), text
-        assert words.get(key, Counter()) == Counter(q4), text
+        assert strict.get(key, Counter()) == Counter(want_strict), text
+        assert loose.get(key, Counter()) == Counter(want_all), text
+        assert words.get(key, Counter()) == Counter(want_words), text
 
 
 def test_post_tokens_match_python_rules(spark):

@@ -6,6 +6,7 @@ import os
 from postpulse.plans import export_jobs
 from postpulse.sources.window_export import export_rejects, export_rows, read_export_lines
 
+# Export lines made up for the test; BAD lines are deliberately broken.
 GOOD = [
     '{"inicio":"2025-05-01T07:00:00.000-03:00","fim":"2025-05-01T08:00:00.000-03:00","conteudo":"#A","contagem":3}',
     '{"inicio":"2025-05-01T10:30:00.000Z","fim":"2025-05-01T11:30:00.000Z","conteudo":"#B,","contagem":1,"x":5}',
