@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators import lateness, quality
+from postpulse.operators.counts import by_date_then_frequency, by_frequency
 from postpulse.plans.workspace import new_folder
 from postpulse.sources.feed import good_records, list_feed_files, read_feed, with_record_status
 from postpulse.sources.window_export import export_rows, read_export_lines
@@ -113,8 +114,6 @@ def hashtag_leaderboard_stream(
     checkpoint: str | None = None, files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The running hashtag leaderboard after every file in the folder."""
-    from postpulse.operators.counts import by_frequency
-
     out = _leaderboard(
         leaderboards.start_hashtag_leaderboard, spark, feed_folder, table, checkpoint, files_per_trigger
     )
@@ -126,8 +125,6 @@ def date_hashtag_leaderboard_stream(
     checkpoint: str | None = None, files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The running per-date hashtag leaderboard after every file in the folder."""
-    from postpulse.operators.counts import by_date_then_frequency
-
     out = _leaderboard(
         leaderboards.start_date_hashtag_leaderboard, spark, feed_folder, table, checkpoint,
         files_per_trigger,
@@ -140,8 +137,6 @@ def word_leaderboard_stream(
     checkpoint: str | None = None, files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The running word leaderboard after every file in the folder."""
-    from postpulse.operators.counts import by_frequency
-
     out = _leaderboard(
         leaderboards.start_word_leaderboard, spark, feed_folder, table, checkpoint, files_per_trigger
     )
