@@ -23,6 +23,11 @@ from postpulse.streaming.runner import run_to_end
 WAIT_SECONDS = 3600
 
 
+def cores(spark: SparkSession) -> int:
+    """State partitions for bounded runs: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def feed_csv_ingest(
     spark: SparkSession,
     feed_folder: str,
@@ -92,7 +97,8 @@ def feed_dedup_merge(
     table = table or new_folder(spark, "merged_posts")
     checkpoint = checkpoint or new_folder(spark, "merge_checkpoint")
     q = dedup.start_dedup_merge(
-        spark, feed_folder, table, checkpoint, available_now=True, files_per_trigger=files_per_trigger
+        spark, feed_folder, table, checkpoint, available_now=True, files_per_trigger=files_per_trigger,
+        state_partitions=cores(spark),
     )
     run_to_end(q, WAIT_SECONDS)
     return dedup.read_merged(spark, table)
@@ -103,7 +109,7 @@ def _leaderboard(start, spark, feed_folder, table, checkpoint, files_per_trigger
     checkpoint = checkpoint or new_folder(spark, "leaderboard_checkpoint")
     q = start(
         spark, feed_folder, checkpoint, table=table, available_now=True,
-        files_per_trigger=files_per_trigger,
+        files_per_trigger=files_per_trigger, state_partitions=cores(spark),
     )
     run_to_end(q, WAIT_SECONDS)
     return leaderboards.read_leaderboard(spark, table)
@@ -154,7 +160,8 @@ def windowed_hashtag_export_stream(
     export_folder = export_folder or new_folder(spark, "window_export")
     checkpoint = checkpoint or new_folder(spark, "window_export_checkpoint")
     start = export.start_hourly_export if hourly else export.start_windowed_export
-    q = start(spark, feed_folder, export_folder, checkpoint, available_now=True)
+    q = start(spark, feed_folder, export_folder, checkpoint, available_now=True,
+              state_partitions=cores(spark))
     run_to_end(q, WAIT_SECONDS)
     return export_rows(read_export_lines(spark, export_folder))
 
@@ -167,7 +174,8 @@ def hashtag_leaderboard_upsert(
     table = table or new_folder(spark, "hashtag_upserts")
     checkpoint = checkpoint or new_folder(spark, "hashtag_upserts_checkpoint")
     q = change_log.start_hashtag_upsert(
-        spark, feed_folder, table, checkpoint, available_now=True, files_per_trigger=files_per_trigger
+        spark, feed_folder, table, checkpoint, available_now=True, files_per_trigger=files_per_trigger,
+        state_partitions=cores(spark),
     )
     run_to_end(q, WAIT_SECONDS)
     return change_log.read_latest(spark, table, "hashtag")
@@ -181,7 +189,8 @@ def word_counts_update_stream(
     table = table or new_folder(spark, "word_updates")
     checkpoint = checkpoint or new_folder(spark, "word_updates_checkpoint")
     q = change_log.start_word_updates(
-        spark, feed_folder, table, checkpoint, available_now=True, files_per_trigger=files_per_trigger
+        spark, feed_folder, table, checkpoint, available_now=True, files_per_trigger=files_per_trigger,
+        state_partitions=cores(spark),
     )
     run_to_end(q, WAIT_SECONDS)
     return change_log.read_latest(spark, table, "word")
@@ -196,7 +205,7 @@ def console_leaderboard(
     checkpoint_root = checkpoint_root or new_folder(spark, "console_checkpoint")
     qs = console.start_console_leaderboards(
         spark, feed_folder, checkpoint_root, snapshots, available_now=True,
-        files_per_trigger=files_per_trigger,
+        files_per_trigger=files_per_trigger, state_partitions=cores(spark),
     )
     for q in qs:
         run_to_end(q, WAIT_SECONDS)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.operators import counts
 from postpulse.streaming.leaderboards import feed_posts
-from postpulse.streaming.runner import with_trigger, write_batch_once
+from postpulse.streaming.runner import start, with_trigger, write_batch_once
 
 ROWS = 20
 
@@ -62,6 +62,7 @@ def start_console_leaderboards(
     available_now: bool = False,
     files_per_trigger: int | None = None,
     rows: int = ROWS,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the three console rankings; returns their queries."""
     queries = []
@@ -72,7 +73,9 @@ def start_console_leaderboards(
             .foreachBatch(_show(name, key, order, rows, snapshots))
             .option("checkpointLocation", f"{checkpoint_root}/{name}")
         )
-        queries.append(with_trigger(writer, interval, available_now).start())
+        queries.append(
+            start(with_trigger(writer, interval, available_now), spark, state_partitions=state_partitions)
+        )
     return queries
 
 
@@ -82,6 +85,7 @@ def start_console_sink(
     rows: int = ROWS,
     interval: str | None = "10 seconds",
     available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Print a complete-mode ranking with Spark's own console sink (first ``rows`` rows)."""
     writer = (
@@ -91,7 +95,8 @@ def start_console_sink(
         .option("truncate", "false")
         .option("checkpointLocation", checkpoint)
     )
-    return with_trigger(writer, interval, available_now).start()
+    return start(with_trigger(writer, interval, available_now), ranking.sparkSession,
+                 state_partitions=state_partitions)
 
 
 def read_last_shown(spark: SparkSession, snapshots: str) -> DataFrame:

@@ -22,25 +22,52 @@ def with_trigger(
 
 
 @contextmanager
-def late_rows_against_current_watermark(spark: SparkSession):
-    """Start a single-aggregation stream that drops late rows by the watermark of their own trigger.
-
-    Since Spark 3.4, streams filter late rows against the previous
-    micro-batch's watermark so that chained stateful operators stay correct.
-    A windowed export with one aggregation keeps the stricter rule: a use is
-    dropped from every window that ends at or before the watermark in force
-    at its trigger.  The setting is read when the query starts (each query
-    clones the session), so it is set only around ``start()`` and restored.
+def scoped_conf(spark: SparkSession, conf: dict[str, str]):
+    """Set session options around a query's ``start()`` and restore them after.
+
+    A streaming query clones the session when it starts, so options set here
+    apply to that query only.
     """
-    old = spark.conf.get(LATE_ROWS_KEY, None)
-    spark.conf.set(LATE_ROWS_KEY, "false")
+    old = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        if old is None:
-            spark.conf.unset(LATE_ROWS_KEY)
-        else:
-            spark.conf.set(LATE_ROWS_KEY, old)
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def start_options(state_partitions: int | None = None, late_rows_current: bool = False) -> dict[str, str]:
+    """Session options for starting a stateful query.
+
+    ``state_partitions`` sets the number of state-store partitions (the
+    shuffle partitions of the stream's aggregation).  It is fixed by the
+    checkpoint at the first run, so it only matters for a new checkpoint;
+    choose it for the state's size, not the batch jobs' shuffle size.
+
+    ``late_rows_current`` makes the query drop late rows by the watermark of
+    their own trigger.  Since Spark 3.4, streams filter late rows against the
+    previous micro-batch's watermark so that chained stateful operators stay
+    correct; a windowed export with one aggregation keeps the stricter rule:
+    a use is dropped from every window that ends at or before the watermark
+    in force at its trigger.
+    """
+    conf = {}
+    if state_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if late_rows_current:
+        conf[LATE_ROWS_KEY] = "false"
+    return conf
+
+
+def start(writer: DataStreamWriter, spark: SparkSession, **options) -> StreamingQuery:
+    """Start ``writer`` with :func:`start_options` applied to this query only."""
+    with scoped_conf(spark, start_options(**options)):
+        return writer.start()
 
 
 def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
