@@ -31,10 +31,13 @@ def read_posts(spark: SparkSession, path: str, spread: bool = True) -> DataFrame
 
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Repartition ``df`` over all cores when it has fewer partitions than cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) read the table as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_post_csv(
