@@ -82,7 +82,7 @@ def paced_export_replay(
         arrivals = list_feed_files(spark, feed_folder)
     records = good_records(read_feed(spark, feed_folder))
     if hourly:
-        return lateness.paced_export_rows(records, arrivals, size="1 hour", slide=None)
+        return lateness.paced_export_rows(records, arrivals, size_seconds=3600, slide_seconds=3600)
     return lateness.paced_export_rows(records, arrivals)
 
 

@@ -150,7 +150,7 @@ def test_file_watermarks_follow_arrival_order(spark, scratch):
     feeds.stage(scratch)
     arrivals = list_feed_files(spark, scratch)
     records = good_records(read_feed(spark, scratch))
-    marks = lateness.file_watermarks(lateness._timed_with_file(records), arrivals)
+    marks = lateness.file_watermarks(lateness.bucket_counts(records, []), arrivals)
     got = {r["file_name"]: r["watermark"] for r in marks.collect()}
     assert got["f01.csv"] is None
     assert got["f02.csv"] == T(2024, 1, 1, 10, 25, 10)
