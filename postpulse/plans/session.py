@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
+    # No web UI: jobs report through their results, query progress and event logs.
+    "spark.ui.enabled": "false",
     # Adaptive execution re-plans joins and shuffles from runtime sizes,
     # coalesces small shuffle partitions and splits skewed ones.
     "spark.sql.adaptive.enabled": "true",
