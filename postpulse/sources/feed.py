@@ -6,13 +6,21 @@ quotes inside text are doubled, lines may end in stray tabs after the closing
 quote, a few records have five or seven fields and some files are cut off
 inside a quoted field.
 
-Spark's CSV reader in multi-line mode with ``"`` as the escape character
-parses these as required: it skips the byte-order mark, keeps line breaks
-inside quoted fields, turns ``""`` into ``"``, drops characters between a
+Spark's CSV reader in multi-line mode with ``"`` as the escape character and
+LF as the record separator parses these as required: it skips the
+byte-order mark, keeps line breaks inside quoted fields verbatim, turns
+``""`` into ``"``, skips the whitespace (tabs, the CR of CRLF) between a
 closing quote and the next delimiter, reads empty fields as null and sends
 records with the wrong number of fields or an unclosed quote to the corrupt
 record column.  Header lines are records whose six fields are the column
-names; they are dropped.
+names; they are dropped.  Bodies of the exports' shape match a rule-by-rule
+parser exactly (see the tests).
+
+Two behaviours lie outside what the exports contain, which quote every
+field but the first and pad only with tabs: characters other than
+whitespace between a closing quote and the next comma are kept (with the
+quotes) instead of dropped, and a CRLF ending an unquoted last field leaves
+its CR in that field.
 
 Multi-line CSV files cannot be split, so each file is one task; the feed is
 many modest files, which keeps the scan parallel.
@@ -27,6 +35,7 @@ from pyspark.sql import types as T
 from postpulse import POST_COLUMNS
 
 CORRUPT_COLUMN = "_corrupt_record"
+BOM = "\ufeff"
 
 FEED_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), True) for c in POST_COLUMNS]
@@ -35,6 +44,10 @@ FEED_SCHEMA = T.StructType(
 
 FEED_CSV_OPTIONS = {
     "multiLine": "true",
+    # Records end at LF; the CR of a CRLF ending follows a closing quote and
+    # is skipped like the tabs before it, and line breaks inside quoted
+    # fields (LF, CR or CRLF) are kept as written.
+    "lineSep": "\n",
     "escape": '"',
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
@@ -62,7 +75,10 @@ def read_feed(
     if stream and files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     raw = reader.csv(folder)
-    return raw.select(
+    # A blank line ending in CRLF, and a file holding only a byte-order mark,
+    # come back as corrupt records with no text; they are not records.
+    no_text = F.coalesce(F.col(CORRUPT_COLUMN).isin("", BOM), F.lit(False))
+    return raw.where(~no_text).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         *POST_COLUMNS,

@@ -59,3 +59,51 @@ def test_listing_includes_empty_files(spark, scratch):
     _write(scratch)
     names = {r["file_name"] for r in list_feed_files(spark, scratch).collect()}
     assert names == set(FILES)
+
+
+def _random_export(rnd) -> str:
+    """A made-up export body of the feed's shape: first field bare, the rest quoted."""
+    pieces = ["a", "b c", "#t", " ", "  ", "\t", ",", '"', "\n", "\r\n", "\r", "é", "🍀", "'"]
+
+    def text():
+        return "".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 5)))
+
+    def record():
+        n = rnd.choice([6, 6, 6, 6, 6, 5, 7])
+        bare = text().replace('"', "").replace(",", "").replace("\n", "")
+        quoted = ['"' + text().replace('"', '""') + '"' for _ in range(n - 1)]
+        return ",".join([bare] + quoted)
+
+    bom = rnd.random() < 0.3
+    if bom and rnd.random() < 0.1:
+        return BOM
+    eol = "\t\t\r\n" if bom else rnd.choice(["\n", "\r\n"])
+    records = [record() for _ in range(rnd.randint(0, 6))]
+    if rnd.random() < 0.3:
+        records.insert(0, 'date,"hour","text","source","username","hashtags"')
+    if records and rnd.random() < 0.2:
+        records.insert(rnd.randint(0, len(records)), "")
+    body = eol.join(records) + (eol if records else "")
+    if rnd.random() < 0.1:
+        body += '2025-01-01,"cut off'
+    return (BOM if bom else "") + body
+
+
+def test_random_exports_match_rules(spark, scratch):
+    import random
+
+    rnd = random.Random(20250101)
+    bodies = {f"r{i:03d}.csv": _random_export(rnd) for i in range(300)}
+    for name, body in bodies.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(body)
+    feed = read_feed(spark, scratch)
+    want, want_bad = Counter(), Counter()
+    for name, body in bodies.items():
+        good, bad = oracles.good_and_bad(body)
+        want_bad[name] = bad
+        for rec in good:
+            want[(name,) + rec] += 1
+    assert Counter(tuple(r) for r in good_records(feed).collect()) == want
+    got_bad = Counter(r["file_name"] for r in bad_records(feed).collect())
+    assert +got_bad == +want_bad
