@@ -200,3 +200,40 @@ def paced_export(files, size_min=60, slide_min=30, delay_min=10):
         k: v for k, v in counts.items() if final is not None and k[0] + size <= final
     }
     return rows, late
+
+
+# ---- lines of the windowed JSON export ------------------------------------------------
+
+_ISO = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})")
+
+
+def export_line(line: str):
+    """(window_start, window_end, hashtag, count) of a good export line, else None."""
+    import json
+
+    def no_constants(c):
+        raise ValueError(c)
+
+    try:
+        obj = json.loads(line, parse_constant=no_constants)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+
+    def instant(v):
+        if not isinstance(v, str) or not _ISO.fullmatch(v):
+            return None
+        try:
+            t = dt.datetime.fromisoformat(v.replace("Z", "+00:00"))
+        except ValueError:
+            return None
+        return t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+    start, end = instant(obj.get("inicio")), instant(obj.get("fim"))
+    tag, count = obj.get("conteudo"), obj.get("contagem")
+    if start is None or end is None or not isinstance(tag, str):
+        return None
+    if isinstance(count, bool) or not isinstance(count, int) or not -(2**63) <= count < 2**63:
+        return None
+    return (start, end, tag, count)

@@ -62,3 +62,61 @@ def test_rollups_keep_tiling_windows(spark, scratch):
     assert export_jobs.hashtag_date_range_ranking(spark, scratch, "2025-05-02", "2025-05-03").count() == 0
     monthly = [tuple(r) for r in export_jobs.monthly_hashtag_totals(spark, scratch).collect()]
     assert monthly == [("2025-05", "#A", 3)]
+
+
+def _random_line(rnd) -> str:
+    """A made-up export line, valid or broken in one of many ways."""
+    import json
+
+    def instant():
+        base = rnd.choice(["2025-05-01T10:00:00"] * 6 + ["2025-02-30T10:00:00", "2025-05-01T25:00:00",
+                                                         "2025-05-01 10:00:00", "2025-05-01T10:00"])
+        frac = rnd.choice([".000"] * 6 + ["", ".5", ".123456"])
+        zone = rnd.choice(["Z", "-03:00"] * 4 + ["+00:00", "", "-0300"])
+        return json.dumps(base + frac + zone)
+
+    values = {
+        "inicio": instant, "fim": instant,
+        "conteudo": lambda: rnd.choice(['"#A"'] * 8 + ['"#b,"', '"#"', "7", "null", '"\\u00c9"', '["x"]', "true"]),
+        "contagem": lambda: rnd.choice(["3"] * 12 + ["0", "-1", '"4"', "4.5", "4.0", "1e2", "null",
+                                                     "99999999999999999999", "true", "NaN"]),
+    }
+    members = [(k, f()) for k, f in values.items()]
+    if rnd.random() < 0.1:
+        members.pop(rnd.randrange(len(members)))
+    if rnd.random() < 0.1:
+        members.append(("extra", '{"n": [1, 2]}'))
+    rnd.shuffle(members)
+    sep = rnd.choice([":", ": ", " : "])
+    body = "{" + ", ".join(f'"{k}"{sep}{v}' for k, v in members) + "}"
+    r = rnd.random()
+    if r < 0.05:
+        body = body[: rnd.randrange(len(body))]
+    elif r < 0.08:
+        body = body.replace('"', "'")
+    elif r < 0.10:
+        body += " x"
+    elif r < 0.12:
+        body = "[" + body + "]"
+    elif r < 0.14:
+        body = "  " + body + "  "
+    return body
+
+
+def test_random_lines_match_rules(spark):
+    import random
+
+    import oracles
+
+    from postpulse.sources.window_export import parse_export_lines
+
+    rnd = random.Random(11)
+    lines = [_random_line(rnd) for _ in range(3000)]
+    df = spark.createDataFrame([(str(i), x) for i, x in enumerate(lines)], "file_name string, line string")
+    got = {
+        r["file_name"]: (r["window_start"], r["window_end"], r["hashtag"], r["occurrences"]) if r["valid"] else None
+        for r in parse_export_lines(df).collect()
+    }
+    want = {str(i): oracles.export_line(x) for i, x in enumerate(lines)}
+    assert got == want
+    assert sum(v is not None for v in want.values()) > 200
