@@ -48,3 +48,22 @@ def test_event_time_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert secs == int(dt.datetime(2024, 1, 1, 1, 2, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_event_time_matches_rule_on_random_strings(spark):
+    import random
+
+    rnd = random.Random(3)
+
+    def text(alphabet, n):
+        return "".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, n)))
+
+    dates = ["2025-0%d-%02d" % (rnd.randint(1, 9), rnd.randint(0, 32)) for _ in range(40)]
+    dates += [text("0123456789-/ ", 11) for _ in range(40)]
+    hours = ["%d:%02d" % (rnd.randint(0, 30), rnd.randint(0, 65)) for _ in range(30)]
+    hours += ["%02d:%02d:%02d" % (rnd.randint(0, 26), rnd.randint(0, 61), rnd.randint(0, 61)) for _ in range(30)]
+    hours += [text("0123456789: h", 9) for _ in range(40)]
+    rows = [(d, h) for d in dates for h in rnd.sample(hours, 25)]
+    df = spark.createDataFrame(rows, "date string, hour string")
+    for r in df.select("date", "hour", event_time(F.col("date"), F.col("hour")).alias("t")).collect():
+        assert r["t"] == oracles.event_time(r["date"], r["hour"]), (r["date"], r["hour"])

@@ -76,3 +76,25 @@ def test_utf16_length(spark):
     for r in rows:
         assert r["u"] == oracles.units(r["t"])
         assert r["w"] == (oracles.units(r["t"]) > 3)
+
+
+def test_random_texts_match_python_rules(spark):
+    import random
+
+    rnd = random.Random(9)
+    alphabet = ["a", "B", "é", "Ç", "ß", "ﬁ", "ﬂ", "#", "#", "@", " ", " ", " ", "\t", "\n", ",", ".",
+                "🍀", "📰", "＃", "1", "&amp;", "ãé", "ñ"]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 30))) for _ in range(1500)]
+    rows = [(str(i), "1:00", t, None, None, None) for i, t in enumerate(texts)]
+    posts = spark.createDataFrame(rows, "date string, hour string, text string, source string, "
+                                        "username string, hashtags string")
+    got = Counter(tuple(r) for r in post_tokens(posts).select("date", "token", "folded", "units").collect())
+    want = Counter()
+    for i, t in enumerate(texts):
+        for tok in oracles.tokens(t):
+            want[(str(i), tok, oracles.fold(tok), oracles.units(tok))] += 1
+    assert got == want
+    strict = Counter(r["hashtag"] for r in hashtag_tokens(posts).collect())
+    assert strict == oracles.hashtag_counts([(None, None, t) for t in texts])
+    words = Counter(r["word"] for r in word_tokens(posts).collect())
+    assert words == oracles.word_counts([(None, None, t) for t in texts])
