@@ -165,3 +165,22 @@ def test_batch_outputs_are_written_once(spark, scratch):
     write_batch_once(df, path)
     write_batch_once(df, path)  # a retried trigger finds its committed output
     assert spark.read.parquet(path).count() == 5
+
+
+def test_max_before_equals_running_max(spark):
+    import random
+
+    rnd = random.Random(4)
+    # Arrival times with a burst of equal values; some files carry no value.
+    rows = [(f"f{i:04d}", rnd.choice([5, 5, 5, rnd.randint(0, 50)]), rnd.choice([None, rnd.randint(0, 10**6)]))
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "name string, t long, v long")
+    ordered = sorted(rows, key=lambda r: (r[1], r[0]))
+    want, best = {}, None
+    for name, _, v in ordered:
+        want[name] = best
+        if v is not None:
+            best = v if best is None else max(best, v)
+    for ranges in (1, 7, 64):
+        got = {r["name"]: r["seen"] for r in lateness.max_before(df, ["t", "name"], "v", ranges).collect()}
+        assert got == want
