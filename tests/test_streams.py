@@ -184,3 +184,20 @@ def test_max_before_equals_running_max(spark):
     for ranges in (1, 7, 64):
         got = {r["name"]: r["seen"] for r in lateness.max_before(df, ["t", "name"], "v", ranges).collect()}
         assert got == want
+
+
+def test_change_log_compacts_to_the_current_table(spark, scratch):
+    from postpulse.streaming import change_log
+
+    feed, table, ck = (os.path.join(scratch, p) for p in ("feed", "log", "ck"))
+    os.makedirs(feed)
+    feeds.stage(feed)
+    run_to_end(change_log.start_hashtag_upsert(spark, feed, table, ck, available_now=True,
+                                               files_per_trigger=1), 300)
+    assert len([d for d in os.listdir(table) if d.startswith("batch=")]) > 1
+    snapshot = os.path.join(scratch, "snapshot")
+    change_log.compact(spark, table, "hashtag", snapshot)
+    current = _rows(change_log.read_latest(spark, table, "hashtag"))
+    assert _rows(spark.read.parquet(snapshot)) == current
+    records = [r for _, recs in feeds.oracle_files() for r in recs]
+    assert dict(current) == oracles.hashtag_counts(records)
