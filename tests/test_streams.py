@@ -200,4 +200,4 @@ def test_change_log_compacts_to_the_current_table(spark, scratch):
     current = _rows(change_log.read_latest(spark, table, "hashtag"))
     assert _rows(spark.read.parquet(snapshot)) == current
     records = [r for _, recs in feeds.oracle_files() for r in recs]
-    assert dict(current) == oracles.hashtag_counts(records)
+    assert dict(current.keys()) == oracles.hashtag_counts(records)
