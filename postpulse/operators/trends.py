@@ -92,3 +92,30 @@ def outlet_daily_activity(posts: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("text").isNotNull(), tags_in_post)), F.lit(0)).cast("long").alias("hashtag_uses"),
     )
     return out.orderBy(F.col("username").asc_nulls_last(), F.col("date").desc_nulls_last())
+
+
+def outlet_hashtag_share(posts: DataFrame) -> DataFrame:
+    """Each outlet's share of a hashtag's uses per UTC day of event time.
+
+    ``occurrences`` are the outlet's uses of the (strict, folded) hashtag that
+    day, ``hashtag_total`` all outlets' uses, ``share`` their ratio.  The
+    total is a window over one row per outlet of each day and hashtag, after
+    the counts are aggregated, so even the most used hashtag's window is as
+    small as the number of outlets.
+    """
+    timed = hashtag_tokens(with_event_time(posts), keep=["event_time", "username"]).where(
+        F.col("event_time").isNotNull()
+    )
+    per_outlet = timed.groupBy(utc_date(F.col("event_time")).alias("day"), "hashtag", "username").agg(
+        F.count(F.lit(1)).alias("occurrences")
+    )
+    total = F.sum("occurrences").over(Window.partitionBy("day", "hashtag"))
+    out = per_outlet.withColumn("hashtag_total", total).select(
+        F.date_format("day", "yyyy-MM-dd").alias("day"),
+        "hashtag",
+        "username",
+        "occurrences",
+        F.col("hashtag_total").cast("long").alias("hashtag_total"),
+        (F.col("occurrences") / F.col("hashtag_total")).alias("share"),
+    )
+    return out.orderBy("day", "hashtag", F.col("occurrences").desc(), F.col("username").asc_nulls_last())

@@ -187,3 +187,8 @@ def hashtag_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlet_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, records with text and hashtag uses per outlet and posting date."""
     return trends.outlet_daily_activity(posts(spark, data_dir))
+
+
+def outlet_hashtag_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outlet's share of a hashtag's uses per UTC day."""
+    return trends.outlet_hashtag_share(posts(spark, data_dir))

@@ -13,7 +13,7 @@ ORDERED = {
     "mention_counts", "hashtag_counts_by_outlet", "hashtag_spellings",
     "distinct_record_hashtag_counts", "hashtag_top20", "date_hashtag_top20", "word_top20",
     "daily_top_hashtags", "daily_totals_from_windows", "monthly_totals_from_windows",
-    "rising_hashtags", "hashtag_first_seen", "outlet_daily_activity",
+    "rising_hashtags", "hashtag_first_seen", "outlet_daily_activity", "outlet_hashtag_share",
 }
 
 
