@@ -16,7 +16,8 @@ def write_file(folder: str, name: str, lines: list[str], mtime: float) -> None:
     path = os.path.join(folder, name)
     with open(path, "w", encoding="utf-8", newline="") as fh:
         fh.write("\n".join(lines) + ("\n" if lines else ""))
-    os.utime(path, (mtime, mtime))
+    ns = int(mtime * 1_000_000_000)
+    os.utime(path, ns=(ns, ns))
 
 
 def parsed(lines: list[str]) -> list[tuple]:
