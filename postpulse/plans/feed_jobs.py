@@ -104,7 +104,7 @@ def feed_dedup_merge(
     return dedup.read_merged(spark, table)
 
 
-def _leaderboard(start, spark, feed_folder, table, checkpoint, files_per_trigger):
+def _leaderboard(start, columns, spark, feed_folder, table, checkpoint, files_per_trigger):
     table = table or new_folder(spark, "leaderboard")
     checkpoint = checkpoint or new_folder(spark, "leaderboard_checkpoint")
     q = start(
@@ -112,7 +112,7 @@ def _leaderboard(start, spark, feed_folder, table, checkpoint, files_per_trigger
         files_per_trigger=files_per_trigger, state_partitions=cores(spark),
     )
     run_to_end(q, WAIT_SECONDS)
-    return leaderboards.read_leaderboard(spark, table)
+    return leaderboards.read_leaderboard(spark, table, columns)
 
 
 def hashtag_leaderboard_stream(
@@ -121,7 +121,8 @@ def hashtag_leaderboard_stream(
 ) -> DataFrame:
     """The running hashtag leaderboard after every file in the folder."""
     out = _leaderboard(
-        leaderboards.start_hashtag_leaderboard, spark, feed_folder, table, checkpoint, files_per_trigger
+        leaderboards.start_hashtag_leaderboard, "hashtag string, occurrences bigint",
+        spark, feed_folder, table, checkpoint, files_per_trigger,
     )
     return out.orderBy(*by_frequency("hashtag"))
 
@@ -132,8 +133,8 @@ def date_hashtag_leaderboard_stream(
 ) -> DataFrame:
     """The running per-date hashtag leaderboard after every file in the folder."""
     out = _leaderboard(
-        leaderboards.start_date_hashtag_leaderboard, spark, feed_folder, table, checkpoint,
-        files_per_trigger,
+        leaderboards.start_date_hashtag_leaderboard, "date string, hashtag string, occurrences bigint",
+        spark, feed_folder, table, checkpoint, files_per_trigger,
     )
     return out.orderBy(*by_date_then_frequency("hashtag"))
 
@@ -144,7 +145,8 @@ def word_leaderboard_stream(
 ) -> DataFrame:
     """The running word leaderboard after every file in the folder."""
     out = _leaderboard(
-        leaderboards.start_word_leaderboard, spark, feed_folder, table, checkpoint, files_per_trigger
+        leaderboards.start_word_leaderboard, "word string, occurrences bigint",
+        spark, feed_folder, table, checkpoint, files_per_trigger,
     )
     return out.orderBy(*by_frequency("word"))
 

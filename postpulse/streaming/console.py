@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.operators import counts
 from postpulse.streaming.leaderboards import feed_posts
-from postpulse.streaming.runner import start, with_trigger, write_batch_once
+from postpulse.streaming.runner import read_parquet_or_empty, start, with_trigger, write_batch_once
 
 ROWS = 20
 
@@ -101,7 +101,8 @@ def start_console_sink(
 
 def read_last_shown(spark: SparkSession, snapshots: str) -> DataFrame:
     """The rows each ranking showed after its latest trigger: ``ranking, rank, date, key, occurrences``."""
-    shown = spark.read.parquet(snapshots)
+    schema = "rank int, date string, key string, occurrences bigint, ranking string, batch int"
+    shown = read_parquet_or_empty(spark, snapshots, schema)
     latest = shown.groupBy("ranking").agg(F.max("batch").alias("batch"))
     return shown.join(latest, ["ranking", "batch"]).select(
         "ranking", "rank", "date", "key", "occurrences"

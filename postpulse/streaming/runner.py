@@ -101,3 +101,10 @@ def write_batch_once(batch: DataFrame, path: str, fmt: str = "parquet") -> None:
     if _path_exists(batch.sparkSession, f"{path}/_SUCCESS"):
         return
     batch.write.mode("append").format(fmt).save(path)
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet table a stream writes, with ``schema``; empty if no trigger wrote it yet."""
+    if not _path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

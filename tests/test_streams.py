@@ -201,3 +201,11 @@ def test_change_log_compacts_to_the_current_table(spark, scratch):
     assert _rows(spark.read.parquet(snapshot)) == current
     records = [r for _, recs in feeds.oracle_files() for r in recs]
     assert dict(current.keys()) == oracles.hashtag_counts(records)
+
+
+def test_jobs_on_an_empty_feed_folder(spark, scratch):
+    for name in ("feed_csv_ingest", "feed_file_audit", "repeated_records", "late_token_report",
+                 "feed_dedup_merge", "hashtag_leaderboard_stream", "date_hashtag_leaderboard_stream",
+                 "word_leaderboard_stream", "windowed_hashtag_export_stream", "hashtag_leaderboard_upsert",
+                 "word_counts_update_stream", "console_leaderboard", "paced_export_replay"):
+        assert getattr(feed_jobs, name)(spark, scratch).count() == 0, name
