@@ -119,3 +119,43 @@ def outlet_hashtag_share(posts: DataFrame) -> DataFrame:
         (F.col("occurrences") / F.col("hashtag_total")).alias("share"),
     )
     return out.orderBy("day", "hashtag", F.col("occurrences").desc(), F.col("username").asc_nulls_last())
+
+
+SPIKE_FACTOR = 3.0
+SPIKE_MIN_USES = 5
+TRAILING_HOURS = 24
+
+
+def hashtag_spikes(
+    posts: DataFrame, factor: float = SPIKE_FACTOR, min_uses: int = SPIKE_MIN_USES
+) -> DataFrame:
+    """Clock hours in which a hashtag's uses jump above its recent level.
+
+    For each strict, folded hashtag and UTC clock hour: ``occurrences`` in
+    the hour, ``trailing_mean`` = uses in the previous 24 clock hours divided
+    by 24 (hours without uses count as zero).  An hour is a spike when it has
+    at least ``min_uses`` uses and more than ``factor`` times the trailing
+    mean.  The trailing sum is a range window over each hashtag's hourly
+    counts, so even the most used hashtag is a short partition.
+    """
+    timed = hashtag_tokens(with_event_time(posts), keep=["event_time"]).where(
+        F.col("event_time").isNotNull()
+    )
+    secs = F.unix_seconds(F.col("event_time"))
+    hourly = timed.groupBy((secs - F.pmod(secs, F.lit(3600))).alias("hour"), "hashtag").agg(
+        F.count(F.lit(1)).alias("occurrences")
+    )
+    trailing = Window.partitionBy("hashtag").orderBy("hour").rangeBetween(-TRAILING_HOURS * 3600, -3600)
+    with_mean = hourly.withColumn(
+        "trailing_mean", F.coalesce(F.sum("occurrences").over(trailing), F.lit(0)) / F.lit(TRAILING_HOURS)
+    )
+    spikes = with_mean.where(
+        (F.col("occurrences") >= min_uses) & (F.col("occurrences") > F.col("trailing_mean") * factor)
+    )
+    return spikes.select(
+        F.timestamp_seconds("hour").alias("window_start"),
+        F.timestamp_seconds(F.col("hour") + 3600).alias("window_end"),
+        "hashtag",
+        "occurrences",
+        "trailing_mean",
+    ).orderBy("window_start", F.col("occurrences").desc(), "hashtag")

@@ -192,3 +192,8 @@ def outlet_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlet_hashtag_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outlet's share of a hashtag's uses per UTC day."""
     return trends.outlet_hashtag_share(posts(spark, data_dir))
+
+
+def hashtag_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clock hours in which a hashtag's uses exceed three times its trailing 24-hour mean."""
+    return trends.hashtag_spikes(posts(spark, data_dir))
