@@ -49,8 +49,8 @@ def read_post_csv(
 ) -> DataFrame:
     """Read CSV post exports with the fixed positional schema.
 
-    With no ``options`` this reads as the original exporter's consumer did:
-    Spark's default CSV options, no header handling.  For exports with
+    With no ``options`` this is a plain positional reader: Spark's default
+    CSV options, no header handling, one record per physical line.  For exports with
     headers, multi-line quoted text and doubled quotes pass
     ``header="true", multiLine="true", escape='"'`` or use
     :func:`postpulse.sources.feed.read_feed`, which also quarantines broken

@@ -31,7 +31,7 @@ def _write(folder):
         fh.write(IRREGULAR)
 
 
-def test_default_options_read_as_the_original_job(spark, scratch):
+def test_default_options_read_line_by_line(spark, scratch):
     _write(scratch)
     texts = [r["text"] for r in read_post_csv(spark, scratch).collect()]
     assert "text" in texts  # the header line becomes a post
