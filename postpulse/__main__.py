@@ -76,7 +76,9 @@ def _start_stream(spark, args):
         if not args.quarantine:
             raise SystemExit("stream ingest needs --quarantine")
         common.pop("state_partitions", None)
-        return [ingest.start_feed_ingest(spark, args.feed, args.out, args.quarantine, args.checkpoint, **common)]
+        return [
+            ingest.start_feed_ingest(spark, args.feed, args.out, args.quarantine, args.checkpoint, **common)
+        ]
     raise SystemExit(f"unknown stream {kind!r}")
 
 

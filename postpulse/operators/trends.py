@@ -61,9 +61,8 @@ def hashtag_first_seen(posts: DataFrame) -> DataFrame:
     timed = hashtag_tokens(with_event_time(posts), keep=["event_time", "username"]).where(
         F.col("event_time").isNotNull()
     )
-    named_first = F.min(
-        F.when(F.col("username").isNotNull(), F.struct(F.col("event_time").alias("t"), F.col("username").alias("u")))
-    )
+    first_pair = F.struct(F.col("event_time").alias("t"), F.col("username").alias("u"))
+    named_first = F.min(F.when(F.col("username").isNotNull(), first_pair))
     agg = timed.groupBy("hashtag").agg(
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
@@ -89,7 +88,9 @@ def outlet_daily_activity(posts: DataFrame) -> DataFrame:
     out = posts.groupBy("username", "date").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count("text").alias("posts_with_text"),
-        F.coalesce(F.sum(F.when(F.col("text").isNotNull(), tags_in_post)), F.lit(0)).cast("long").alias("hashtag_uses"),
+        F.coalesce(F.sum(F.when(F.col("text").isNotNull(), tags_in_post)), F.lit(0))
+        .cast("long")
+        .alias("hashtag_uses"),
     )
     return out.orderBy(F.col("username").asc_nulls_last(), F.col("date").desc_nulls_last())
 
