@@ -224,3 +224,19 @@ def test_closed_windows_equal_the_export_when_all_posts_arrive_together(spark, s
     posts = good_records(read_feed(spark, feed)).drop("file_name")
     assert _rows(windows.windowed_hashtag_counts_closed(posts)) == streamed
     assert streamed
+
+
+def test_hourly_export_in_one_trigger_equals_closed_clock_hours(spark, scratch):
+    from postpulse.operators import windows
+
+    feed, out, ck = (os.path.join(scratch, p) for p in ("feed", "out", "ck"))
+    os.makedirs(feed)
+    lines = [line for _, file_lines in feeds.PACED for line in file_lines]
+    feeds.write_file(feed, "all.csv", lines, 1_700_000_000)
+    run_to_end(export.start_hourly_export(spark, feed, out, ck, available_now=True,
+                                          files_per_trigger=None), 300)
+    streamed = _rows(export_rows(read_export_lines(spark, out)))
+    posts = good_records(read_feed(spark, feed)).drop("file_name")
+    closed = windows.closed_windows(windows.hourly_hashtag_counts(posts), windows.latest_hashtag_time(posts))
+    assert _rows(closed) == streamed
+    assert streamed
