@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import bpe, decontamination, url_rules, vector_search
+from postpulse.llm import bpe, decontamination, line_dedup, toxicity, url_rules, vector_search
 
+TOXIC_FROM = 0.3
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 NEIGHBOURS = 5
 #: Every so many vectors one is a query.
@@ -62,3 +63,26 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by the longest rule that fits it."""
     return url_rules.judge_urls(table(spark, data_dir, "pages"), spark.sql(URL_RULES))
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fixed quarter of the documents, whose labels are never learned."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels that aren't held out."""
+    labels = table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
+    scores = toxicity.score_toxicity(table(spark, data_dir, "documents"), labels)
+    return scores.select(
+        "doc_id",
+        F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.size("neighbours").alias("n_neighbours"),
+    )
+
+
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that recur across documents."""
+    return line_dedup.drop_recurring_lines(table(spark, data_dir, "documents"))
