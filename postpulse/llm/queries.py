@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import bpe, decontamination, line_dedup, toxicity, url_rules, vector_search
+from postpulse.llm import (
+    bpe, decontamination, line_dedup, near_dedup, substring_dedup, toxicity, url_rules, vector_search,
+)
 
 TOXIC_FROM = 0.3
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -86,3 +88,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that recur across documents."""
     return line_dedup.drop_recurring_lines(table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur twice."""
+    kept = substring_dedup.remove_repeats(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_dedup.near_duplicates(table(spark, data_dir, "documents"))
