@@ -3,7 +3,8 @@
 A signature has 40 numbers of 16 bits, cut into ten chunks of four.  Two signatures
 that differ in at most 19 numbers have a chunk with at most one difference; every
 chunk is looked up with each of its numbers left out in turn, which finds all such
-pairs.  Documents found together are compared on their full sets of word shingles.
+pairs.  Those whose whole signatures are close enough are compared on their full
+sets of word shingles.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.llm.blocked_bloom import in_filter
 from postpulse.llm.components import components
 from postpulse.llm.decontamination import spread
 from postpulse.llm.staging import stage
@@ -24,11 +26,14 @@ SHINGLE = 5
 #: Least similarity of linked documents, in percent of the union of their sets.
 MIN_PERCENT = 75
 CHUNKS, CHUNK = 10, 4
+#: Signatures further apart aren't compared in full: at the least similarity 10 of 40
+#: numbers differ on average, and more than 25 in fewer than one pair in ten million.
+MAX_DISTANCE = 25
 #: Documents compared in one task.  Larger groups are compared in several.
 BLOCK = 1000
 
 FACTORS = np.random.default_rng(20).integers(1, 2**63, CHUNKS * CHUNK, np.uint64) * np.uint64(2) + np.uint64(1)
-SKETCH = "doc_id long, n_shingles long, digest long, digest2 long, keys array<long>"
+SKETCH = "doc_id long, n_shingles long, digest long, digest2 long, signature binary"
 
 
 def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
@@ -41,20 +46,33 @@ def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
     return np.unique(window_hashes(words, min(size, len(words)))) if len(words) else words
 
 
-def lookup_keys(found: np.ndarray) -> np.ndarray:
-    """Keys of a set's signature: every chunk without each of its numbers."""
-    signature = np.array([(found * factor).min() >> np.uint64(48) for factor in FACTORS], np.uint64)
-    chunks = signature.reshape(CHUNKS, CHUNK)
+def signature(found: np.ndarray) -> np.ndarray:
+    """The top 16 bits of the set's lowest hash under each of 40 hash functions."""
+    return np.array([(found * factor).min() >> np.uint64(48) for factor in FACTORS], np.uint16)
+
+
+def lookup_keys(signatures: np.ndarray) -> np.ndarray:
+    """Keys of signatures, one row each: every chunk without each of its numbers."""
+    chunks = signatures.astype(np.uint64).reshape(-1, CHUNKS, CHUNK)
     keys = []
     for left_out in range(CHUNK):
-        a, b, c = (chunks[:, i] for i in range(CHUNK) if i != left_out)
+        a, b, c = (chunks[:, :, i] for i in range(CHUNK) if i != left_out)
         place = np.arange(CHUNKS, dtype=np.uint64) * np.uint64(CHUNK) + np.uint64(left_out)
         keys.append(joined(a << np.uint64(32) | b << np.uint64(16) | c, place))
-    return np.concatenate(keys).view(np.int64)
+    return np.concatenate(keys, axis=1).view(np.int64)
+
+
+def near_any(signatures: np.ndarray, most: int = MAX_DISTANCE) -> np.ndarray:
+    """Which signatures have another one of the group within ``most`` differences."""
+    equal = np.zeros((len(signatures),) * 2, np.int8)
+    for column in signatures.T:
+        equal += column[:, None] == column
+    np.fill_diagonal(equal, 0)
+    return (equal >= signatures.shape[1] - most).any(axis=1)
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """Set size, digest of the set and lookup keys of every row."""
+    """Set size, digest of the set and signature of every row."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -62,7 +80,7 @@ def sketches(docs: DataFrame) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 found = shingles(text)
                 sums = [int(joined(found, found * f).sum(dtype=np.uint64).view(np.int64)) for f in FACTORS[:2]]
-                rows.append((doc_id, len(found), *sums, lookup_keys(found) if len(found) else []))
+                rows.append((doc_id, len(found), *sums, signature(found).tobytes() if len(found) else None))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in SKETCH.split(", ")]).astype({"doc_id": "Int64"})
 
     return docs.select("doc_id", "text").mapInPandas(sketch, SKETCH)
@@ -93,18 +111,52 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], min_percent: int = MIN_PERCE
     return found
 
 
-def compare(tiles: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links within every tile (``hub, tile, doc_id``), confirmed on full sets."""
+def looked_up(single: DataFrame) -> DataFrame:
+    """``key, doc_id`` for every key of every signature."""
+
+    def spell_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys = lookup_keys(np.frombuffer(b"".join(batch["signature"]), np.uint16).reshape(len(batch), -1))
+            yield pd.DataFrame({"key": keys.ravel(), "doc_id": np.repeat(batch["doc_id"].to_numpy(), keys.shape[1])})
+
+    return single.select("doc_id", "signature").mapInPandas(spell_out, "key long, doc_id long")
+
 
-    def confirm(tile: pd.DataFrame) -> pd.DataFrame:
-        sets = [shingles(text) for text in tile["text"]]
-        worded = [n for n, s in enumerate(sets) if len(s)]
-        ids = tile["doc_id"].to_numpy(np.int64)[worded]
-        found = linked(ids, [sets[n] for n in worded]) if worded else []
-        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+def gathered(tiles: DataFrame, *columns: str) -> DataFrame:
+    """One row for each tile, with its documents' columns as arrays; a tile's size is bounded."""
+    members = tiles.groupBy("hub", "tile").agg(F.collect_list(F.struct(*columns)).alias("members"))
+    return members.select("hub", "tile", *(F.col("members")[c].alias(c) for c in columns))
+
+
+def compare(tiles: DataFrame, single: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links within every tile (``hub, tile, doc_id``), confirmed on full sets.
+
+    Texts are fetched only for documents with a close signature in their tile.  A
+    Bloom filter of these keeps most other texts out of the join.
+    """
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            parts = []
+            for r in batch.itertuples():
+                near = near_any(np.frombuffer(b"".join(r.signature), np.uint16).reshape(len(r.signature), -1))
+                parts += [(r.hub, r.tile, doc) for doc in r.doc_id[near]]
+            yield pd.DataFrame(parts, columns=["hub", "tile", "doc_id"], dtype=np.int64)
+
+    def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for ids, texts in zip(batch["doc_id"], batch["text"]):
+                sets = [shingles(text) for text in texts]
+                worded = [n for n, own in enumerate(sets) if len(own)]
+                found += linked(ids[worded], [sets[n] for n in worded]) if worded else []
+            yield pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
-    texts = tiles.join(docs.select("doc_id", "text"), "doc_id")
-    return texts.groupBy("hub", "tile").applyInPandas(confirm, "a long, b long")
+    signed = tiles.join(single.select("doc_id", "signature"), "doc_id")
+    near = gathered(signed, "doc_id", "signature").where(F.size("doc_id") > 1)
+    near = stage(near.mapInPandas(choose, "hub long, tile int, doc_id long"), "near-tiles")
+    texts = docs.select("doc_id", "text").where(in_filter(F.col("doc_id"), near.select("doc_id").distinct()))
+    return gathered(near.join(texts, "doc_id"), "doc_id", "text").mapInPandas(confirm, "a long, b long")
 
 
 def near_duplicate_links(single: DataFrame, docs: DataFrame) -> DataFrame:
@@ -115,7 +167,7 @@ def near_duplicate_links(single: DataFrame, docs: DataFrame) -> DataFrame:
     ``BLOCK`` documents are compared in blocks, each with the hub; what is not
     joined with the largest part of its group then meets every block.
     """
-    keys = stage(single.select("doc_id", F.explode("keys").alias("key")), "near-keys")
+    keys = stage(looked_up(single), "near-keys")
     hubs = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     hubs = stage(hubs.select("key", "hub"), "near-hubs")
     members = stage(keys.join(hubs, "key").select("hub", "doc_id").distinct(), "near-groups")
@@ -124,7 +176,7 @@ def near_duplicate_links(single: DataFrame, docs: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     own = F.when(F.col("doc_id") == F.col("hub"), everywhere).otherwise(F.array(block))
-    links = stage(compare(placed.select("hub", "doc_id", F.explode(own).alias("tile")), docs), "near-links")
+    links = stage(compare(placed.select("hub", "doc_id", F.explode(own).alias("tile")), single, docs), "near-links")
 
     large = placed.where("blocks > 1")
     if large.isEmpty():
@@ -139,7 +191,7 @@ def near_duplicate_links(single: DataFrame, docs: DataFrame) -> DataFrame:
     rest = large.where("component <> main").select("hub", "doc_id", F.explode(F.transform(everywhere, lambda b: b * F.col("packs") + pack)).alias("tile"))
     each = F.transform(F.sequence(F.lit(0), F.col("packs") - 1), lambda p: block * F.col("packs") + p)
     met = large.select("hub", "doc_id", F.explode(each).alias("tile")).unionByName(rest).distinct()
-    return links.unionByName(stage(compare(met, docs), "near-links"))
+    return links.unionByName(stage(compare(met, single, docs), "near-links"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -156,11 +208,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = stage(sketches(docs), "near-sketches")
     worded = rows.where("doc_id is not null and n_shingles > 0")
     same = ["n_shingles", "digest", "digest2"]
-    single = stage(worded.groupBy(*same).agg(F.min(F.struct("doc_id", "keys")).alias("first")).select(*same, "first.*"), "near-single")
+    single = stage(worded.groupBy(*same).agg(F.min(F.struct("doc_id", "signature")).alias("first")).select(*same, "first.*"), "near-single")
     parts = components(near_duplicate_links(single, docs))
     named = single.select(*same, F.col("doc_id").alias("node")).join(parts, "node", "left")
     named = stage(named.select(*same, F.coalesce("component", "node").alias("component_id")), "near-components")
     own = F.coalesce("component_id", "doc_id")
-    found = rows.drop("keys").join(named, same, "left")
+    found = rows.drop("signature").join(named, same, "left")
     own = F.when(F.col("doc_id").isNotNull(), own)
     return found.select("doc_id", "n_shingles", own.alias("component_id"), F.coalesce(own == F.col("doc_id"), F.lit(True)).alias("kept"))

@@ -13,11 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A filter block is one 64-bit number, in which a rule sets up to this many bits.
-BITS_PER_RULE = 4
-RULES_PER_BLOCK = 4
-#: Beyond this size the filter passes more URLs on to the join but stays this small (8 MB).
-MOST_BLOCKS = 1 << 20
+from postpulse.llm.blocked_bloom import bloom_filter, filter_blocks, passes
+
 DEFAULT_VERDICT = "allow"
 
 AFTER_SCHEME = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -29,28 +26,6 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
 
 
-def bits(key: Column) -> Column:
-    """The bits that a key sets in its block."""
-    h = F.xxhash64(key, F.lit("bits"))
-    mask = F.lit(0).cast("long")
-    for i in range(BITS_PER_RULE):
-        place = F.shiftrightunsigned(h, 6 * i).bitwiseAND(63).cast("int")
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    return mask
-
-
-def block(key: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
-
-
-def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
-    """One row with the filter of column ``key``: an array of ``blocks`` numbers."""
-    held = keys.groupBy(block(F.col("key"), blocks).alias("at")).agg(F.bit_or(bits(F.col("key"))).alias("bits"))
-    empty = keys.sparkSession.range(blocks).select(F.col("id").cast("int").alias("at"), F.lit(0).cast("long").alias("bits"))
-    whole = held.unionByName(empty).groupBy("at").agg(F.bit_or("bits").alias("bits"))
-    return whole.agg(F.sort_array(F.collect_list(F.struct("at", "bits")))["bits"].alias("filter"))
-
-
 def candidates(host: Column, path: Column, labels: list[int], lengths: list[int]) -> Column:
     """Every rule that could fit a URL, as text, given the sizes that rules have."""
     parts = F.split(host, r"\.")
@@ -89,11 +64,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
     if not sizes[0]:
         return parsed.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
 
-    blocks = min(MOST_BLOCKS, 1 + sizes[0] // RULES_PER_BLOCK)
+    blocks = filter_blocks(sizes[0])
     held = bloom_filter(listed.select("key"), blocks).scalar()
     possible = F.filter(
         candidates(F.col("host"), F.col("path"), sorted(sizes[1]), sorted(sizes[2])),
-        lambda key: F.get(F.col("filter"), block(key, blocks)).bitwiseAND(bits(key)) == bits(key),
+        lambda key: passes(key, F.col("filter"), blocks),
     )
     hits = (
         parsed.select("host", "path").withColumn("filter", held)
