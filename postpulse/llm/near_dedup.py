@@ -216,3 +216,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = rows.drop("signature").join(named, same, "left")
     own = F.when(F.col("doc_id").isNotNull(), own)
     return found.select("doc_id", "n_shingles", own.alias("component_id"), F.coalesce(own == F.col("doc_id"), F.lit(True)).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates, all columns kept."""
+    copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)

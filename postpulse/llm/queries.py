@@ -72,10 +72,13 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
+def learned_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels that aren't held out."""
-    labels = table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
-    scores = toxicity.score_toxicity(table(spark, data_dir, "documents"), labels)
+    scores = toxicity.score_toxicity(table(spark, data_dir, "documents"), learned_labels(spark, data_dir))
     return scores.select(
         "doc_id",
         F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),

@@ -22,9 +22,11 @@ from postpulse.llm.staging import stage
 
 #: Labelled documents learned from; of more, those with the lowest hash.
 MAX_EXAMPLES = 20_000
-#: Terms compared, and how strongly a term must go with a label (log-likelihood ratio).
-MAX_TERMS = 4_096
+#: Terms compared, how surely a term must go with a label (log-likelihood ratio), and
+#: how many times it must raise or lower the share of toxic texts.
+MAX_TERMS = 512
 MIN_ASSOCIATION = 20.0
+MIN_LIFT = 3.0
 NEIGHBOURS = 15
 #: Weight of the examples' average label in every vote.
 PRIOR = 0.5
@@ -80,7 +82,9 @@ def telling_terms(examples: DataFrame, max_terms: int, min_association: float) -
     counts = examples.mapInPandas(count, "term binary, toxic long, clean long")
     counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     strength = association(F.col("toxic"), F.col("clean"), toxic, clean)
-    strong = counts.select("term", strength.alias("strength")).where(F.col("strength") >= min_association)
+    lift = F.col("toxic") / (F.col("toxic") + F.col("clean")) * ((toxic + clean) / toxic)
+    telling = (strength >= min_association) & ((lift >= MIN_LIFT) | (lift <= 1 / MIN_LIFT))
+    strong = counts.where(telling).select("term", strength.alias("strength"))
     return [bytes(r.term) for r in strong.orderBy(F.desc("strength"), "term").limit(max_terms).collect()]
 
 
@@ -99,36 +103,26 @@ class BlockMaxIndex:
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int, block: int = BLOCK):
         leading = [(int(t[w.argmax()]), *map(int, t)) for t, w in vectors]
-        self.order = sorted(range(len(vectors)), key=leading.__getitem__)
-        self.greatest = np.zeros((n_terms, -(-len(vectors) // block)))
-        self.blocks = []
-        for b in range(self.greatest.shape[1]):
-            members = self.order[b * block : (b + 1) * block]
-            postings: dict[int, tuple[list[int], list[float]]] = {}
-            for n, member in enumerate(members):
-                for term, weight in zip(*vectors[member]):
-                    at, weights = postings.setdefault(int(term), ([], []))
-                    at.append(n)
-                    weights.append(float(weight))
-                    self.greatest[term, b] = max(self.greatest[term, b], weight)
-            self.blocks.append((len(members), {t: (np.array(a), np.array(w)) for t, (a, w) in postings.items()}))
-        self.block = block
+        self.order = np.array(sorted(range(len(vectors)), key=leading.__getitem__), np.int64)
+        self.weights = np.zeros((-(-len(vectors) // block), block, n_terms), np.float32)
+        for place, member in enumerate(self.order):
+            terms, weights = vectors[member]
+            self.weights[place // block, place % block, terms] = weights
+        self.greatest = self.weights.max(axis=1)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, int]]:
         """Up to ``k`` examples that share a term: similarity and number, the best first."""
-        bounds = weights @ self.greatest[terms]
+        bounds = self.greatest[:, terms] @ weights
+        size = self.weights.shape[1]
         best: list[tuple[float, int]] = []
         for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(best) == k and bounds[b] < best[-1][0] - 1e-12:
+            if bounds[b] <= 0 or len(best) == k and bounds[b] < best[-1][0] - 1e-6:
                 break
-            size, postings = self.blocks[b]
-            scores = np.zeros(size)
-            for term, weight in zip(terms, weights):
-                if int(term) in postings:
-                    at, own = postings[int(term)]
-                    scores[at] += weight * own
-            own = ((float(scores[n]), self.order[b * self.block + n]) for n in np.flatnonzero(scores))
-            best = sorted([*best, *own], key=lambda x: (-round(x[0], 12), x[1]))[:k]
+            scores = self.weights[b][:, terms] @ weights
+            least = best[-1][0] - 1e-6 if len(best) == k else 0.0
+            own = np.flatnonzero(scores > max(least, 0.0))
+            best += [(round(float(scores[n]), 6), int(self.order[b * size + n])) for n in own]
+            best = sorted(best, key=lambda x: (-x[0], x[1]))[:k]
         return best
 
 
@@ -201,3 +195,12 @@ def score_toxicity(
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "neighbours": votes, "terms": evidence})
 
     return features.mapInPandas(judge, SCORES)
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+    """The rows of ``docs`` with a score below ``threshold``, all columns kept.
+
+    Rows without ``doc_id`` are kept.
+    """
+    rejected = score_toxicity(docs, labels).where(F.col("score") >= threshold).select("doc_id").distinct()
+    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
