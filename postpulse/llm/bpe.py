@@ -28,8 +28,8 @@ PIECE = regex.compile(SPLIT_PATTERN)
 #: A space that more white space precedes: which of them joins the next word depends on both.
 WIDE_SPACE = regex.compile(r"\s ")
 #: Pieces and states kept at once in a worker; the tables start anew beyond them.
-KEPT_PIECES = 400_000
-KEPT_STATES = 400_000
+KEPT_PIECES = 300_000
+KEPT_STATES = 300_000
 #: Tokens decoded per step of the streaming decoder.
 DECODE_STEP = 8192
 
@@ -86,7 +86,7 @@ class MergeTransducer:
         """Start the tables anew; state 0 is where every piece begins."""
         self.states = [START]
         self.numbers = {START: 0}
-        self.steps: dict[int, tuple[int, Move, Move]] = {}
+        self.steps: dict[int, list] = {}
 
     def number(self, state: State) -> int:
         found = self.numbers.setdefault(state, len(self.states))
@@ -146,16 +146,16 @@ class MergeTransducer:
             else:
                 j += 1
 
-    def step(self, at: int, byte: int) -> tuple[int, Move, Move]:
+    def step(self, at: int, byte: int) -> list:
         """What the next byte does in a state.
 
         Gives the token that would take up all pending bytes (-1: none), the move
-        if it may follow the last emitted token, and the move if it may not.
+        if it may follow the last emitted token, and the move if it may not, which
+        is found when it is first needed.
         """
         text = self.states[at].pending + bytes((byte,))
         whole = self.ranks.get(text, -1)
-        refused = self.move(at, text, -1)
-        return whole, self.move(at, text, whole) if whole >= 0 else refused, refused
+        return [whole, self.move(at, text, whole), None]
 
     def move(self, at: int, text: bytes, last: int) -> Move:
         _, ends, open_ = self.states[at]
@@ -167,8 +167,6 @@ class MergeTransducer:
                     last = token
             if rest in self.openings:
                 still.append(i)
-        if last < 0:
-            return (), 0  # never taken: some token always ends the text
         ends, tokens, final = (*ends, last), self.tokens, len(text)
         still.append(final)
         for i in still[:-1]:
@@ -211,6 +209,9 @@ class MergeTransducer:
                 fits = pairs.get((before, whole))
                 if fits is None:
                     fits = self.side_by_side(before, whole)
+                if not fits and refused is None:
+                    text = self.states[at].pending + bytes((byte,))
+                    refused = known[2] = self.move(at, text, -1)
                 emitted, at = allowed if fits else refused
             if emitted:
                 yield from emitted
@@ -251,7 +252,7 @@ class SpacedWords(PieceTable):
 
     def __init__(self, transducer: MergeTransducer):
         super().__init__(transducer)
-        self.pieces = PieceTable(transducer, KEPT_PIECES // 4)
+        self.pieces = PieceTable(transducer)
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         ids = tuple(self.split(f" {word}"))

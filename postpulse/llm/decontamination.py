@@ -55,7 +55,7 @@ class TestSuffixes:
         for n, (_, ws) in enumerate(items):
             ids = [self.vocabulary[w] for w in ws]
             size = min(window, len(ids))
-            for start in range(len(ids) - size + 1):
+            for start in range(len(ids) - size + 1 if ids else 0):
                 rows.append(ids[start : start + size] + [0] * (window - size))
                 lengths.append(size)
                 owners.append(n)

@@ -172,9 +172,15 @@ def score_toxicity(
 
     features = stage(texts.mapInPandas(find, FEATURES), "toxicity-features")
     total = features.count()
+
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = sum((np.bincount(np.concatenate([*b["terms"], []]).astype(int), minlength=len(idf)) for b in batches), np.zeros(len(idf), int))
+        yield pd.DataFrame({"term": np.flatnonzero(counts), "documents": counts[counts > 0]})
+
     idf = np.zeros(len(vocabulary))
-    for row in features.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        idf[row["term"]] = math.log((1 + total) / row["count"])
+    tallies = features.select("terms").mapInPandas(tally, "term int, documents long")
+    for row in tallies.groupBy("term").agg(F.sum("documents").alias("documents")).collect():
+        idf[row["term"]] = math.log((1 + total) / row["documents"])
     known = features.join(F.broadcast(sample), "doc_id")
     base = examples.agg(F.avg("toxic")).first()[0] or 0.0
     voters = known.where(F.size("terms") > 0).select("doc_id", "terms", "uses", "toxic").distinct().orderBy("doc_id").collect()
