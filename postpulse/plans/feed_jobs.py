@@ -20,7 +20,8 @@ from postpulse.sources.window_export import export_rows, read_export_lines
 from postpulse.streaming import change_log, console, dedup, export, ingest, leaderboards
 from postpulse.streaming.runner import run_to_end
 
-WAIT_SECONDS = 3600
+#: The export keeps only open windows; more state partitions cost time at every trigger.
+EXPORT_STATE_PARTITIONS = 2
 
 
 def cores(spark: SparkSession) -> int:
@@ -42,7 +43,7 @@ def feed_csv_ingest(
     q = ingest.start_feed_ingest(
         spark, feed_folder, posts_table, quarantine, checkpoint, available_now=True
     )
-    run_to_end(q, WAIT_SECONDS)
+    run_to_end(q)
     return ingest.read_ingested(spark, posts_table)
 
 
@@ -100,7 +101,7 @@ def feed_dedup_merge(
         spark, feed_folder, table, checkpoint, available_now=True, files_per_trigger=files_per_trigger,
         state_partitions=cores(spark),
     )
-    run_to_end(q, WAIT_SECONDS)
+    run_to_end(q)
     return dedup.read_merged(spark, table)
 
 
@@ -111,7 +112,7 @@ def _leaderboard(start, columns, spark, feed_folder, table, checkpoint, files_pe
         spark, feed_folder, checkpoint, table=table, available_now=True,
         files_per_trigger=files_per_trigger, state_partitions=cores(spark),
     )
-    run_to_end(q, WAIT_SECONDS)
+    run_to_end(q)
     return leaderboards.read_leaderboard(spark, table, columns)
 
 
@@ -163,8 +164,8 @@ def windowed_hashtag_export_stream(
     checkpoint = checkpoint or new_folder(spark, "window_export_checkpoint")
     start = export.start_hourly_export if hourly else export.start_windowed_export
     q = start(spark, feed_folder, export_folder, checkpoint, available_now=True,
-              state_partitions=cores(spark))
-    run_to_end(q, WAIT_SECONDS)
+              state_partitions=EXPORT_STATE_PARTITIONS)
+    run_to_end(q)
     return export_rows(read_export_lines(spark, export_folder))
 
 
@@ -179,7 +180,7 @@ def hashtag_leaderboard_upsert(
         spark, feed_folder, table, checkpoint, available_now=True, files_per_trigger=files_per_trigger,
         state_partitions=cores(spark),
     )
-    run_to_end(q, WAIT_SECONDS)
+    run_to_end(q)
     return change_log.read_latest(spark, table, "hashtag")
 
 
@@ -194,7 +195,7 @@ def word_counts_update_stream(
         spark, feed_folder, table, checkpoint, available_now=True, files_per_trigger=files_per_trigger,
         state_partitions=cores(spark),
     )
-    run_to_end(q, WAIT_SECONDS)
+    run_to_end(q)
     return change_log.read_latest(spark, table, "word")
 
 
@@ -210,6 +211,6 @@ def console_leaderboard(
         files_per_trigger=files_per_trigger, state_partitions=cores(spark),
     )
     for q in qs:
-        run_to_end(q, WAIT_SECONDS)
+        run_to_end(q)
     return console.read_last_shown(spark, snapshots)
 

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postpulse import POST_COLUMNS
+from postpulse.sources.posts import MAX_FILE_AGE
 
 CORRUPT_COLUMN = "_corrupt_record"
 BOM = "\ufeff"
@@ -68,9 +69,9 @@ def read_feed(
     that could not be parsed, else null).  ``stream=True`` reads the folder
     as a file stream in modification-time order; ``files_per_trigger`` limits
     each micro-batch (1 gives one file per trigger).  Extra ``options`` go to
-    the reader (for example ``maxFileAge``).
+    the reader.  Files are read however old they are.
     """
-    reader = spark.readStream if stream else spark.read
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE) if stream else spark.read
     reader = reader.schema(FEED_SCHEMA).options(**FEED_CSV_OPTIONS).options(**options)
     if stream and files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)

@@ -14,30 +14,13 @@ from postpulse import POST_COLUMNS
 POST_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in POST_COLUMNS])
 
 
-def read_posts(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
-    """Read a Parquet posts table (a file or a folder of files).
-
-    Parquet splits at row groups, so a small table stored as one file with
-    one row group is scanned by a single task, and tokenizing it would use
-    one core.  With ``spread`` (the default) a table that yields fewer scan
-    splits than the cluster has cores is spread round-robin over the cores.
-    Few splits means a small table (at most one file-split size per split),
-    so the extra exchange is cheap; tables with enough splits, as any large
-    table has, are read as they are with no exchange.
-    """
-    posts = spark.read.parquet(path).select(*POST_COLUMNS)
-    return spread_small_input(posts) if spread else posts
+#: A file stream skips files older than this, counted from the newest: none, in practice.
+MAX_FILE_AGE = "36500d"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Repartition ``df`` over all cores when it has fewer partitions than cores."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) read the table as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
+def read_posts(spark: SparkSession, path: str) -> DataFrame:
+    """Read the posts table (Parquet) with the six post columns."""
+    return spark.read.parquet(path).select(*POST_COLUMNS)
 
 
 def read_post_csv(
@@ -57,7 +40,7 @@ def read_post_csv(
     records.  ``stream=True`` returns a streaming DataFrame that picks up files
     as they land; ``files_per_trigger`` paces it.
     """
-    reader = spark.readStream if stream else spark.read
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE) if stream else spark.read
     reader = reader.schema(POST_SCHEMA).options(**options)
     if stream and files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)

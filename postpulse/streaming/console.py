@@ -36,7 +36,7 @@ def _ranking(posts: DataFrame, name: str) -> tuple[DataFrame, list]:
 
 def _show(name: str, key: str, order: list, rows: int, snapshots: str | None):
     def show(batch: DataFrame, batch_id: int) -> None:
-        top = batch.limit(rows)
+        top = batch.orderBy(*order).limit(rows)
         if snapshots:
             date = F.col("date") if "date" in top.columns else F.lit(None).cast("string")
             path = f"{snapshots}/ranking={name}/batch={batch_id}"

@@ -76,3 +76,29 @@ def test_backfill_replaces_earlier_output(spark, scratch):
     assert set(files_after_first) < set(_files(out))  # earlier files are kept, not deleted
     assert export_rows(lines).agg(F.sum("occurrences")).first()[0] == posts_jobs.windowed_hashtag_counts(
         spark, H.sf_dir("sf0.001")).agg(F.sum("occurrences")).first()[0]
+
+
+def test_streams_read_files_however_old(spark, scratch):
+    import os
+
+    from postpulse.sources.feed import read_feed
+
+    feed, table, checkpoint = (os.path.join(scratch, x) for x in ("feed", "table", "checkpoint"))
+    os.makedirs(feed)
+    for days, name in ((0, "new"), (8, "old")):  # invented posts
+        path = os.path.join(feed, f"{name}.csv")
+        with open(path, "w") as f:
+            f.write(f'2025-05-01,"1:00:00","{name}","app","outlet","tag"\n')
+        at = 1_750_000_000 - days * 86_400
+        os.utime(path, (at, at))
+        writer = read_feed(spark, feed, stream=True).writeStream.trigger(availableNow=True)
+        writer.option("checkpointLocation", checkpoint).format("parquet").start(table).awaitTermination()
+    assert {r.text for r in spark.read.parquet(table).collect()} == {"new", "old"}
+
+
+def test_two_objects_on_one_line_are_no_export_line(spark):
+    from postpulse.sources.window_export import parse_export_lines
+
+    one = '{"inicio":"2025-05-01T10:00:00.000Z","fim":"2025-05-01T11:00:00.000Z","conteudo":"#A","contagem":1}'
+    lines = spark.createDataFrame([(one,), (one + one,), (f"{one},{one}",)], "line string")
+    assert [r.valid for r in parse_export_lines(lines).collect()] == [True, False, False]
