@@ -25,8 +25,8 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 PIECE = regex.compile(SPLIT_PATTERN)
-#: A space that more white space precedes: which of them joins the next word depends on both.
-WIDE_SPACE = regex.compile(r"\s ")
+#: White space before a space or line end: which of them joins the next word depends on both.
+WIDE_SPACE = regex.compile(r"\s[ \n]")
 #: Pieces and states kept at once in a worker; the tables start anew beyond them.
 KEPT_PIECES = 300_000
 KEPT_STATES = 300_000
@@ -244,10 +244,11 @@ class PieceTable(dict):
 
 
 class SpacedWords(PieceTable):
-    """Token ids of a word with the space before it, by the word.
+    """Token ids of a word with the space or line end before it.
 
     No piece reaches from one word over white space into the next, so a text can
-    be cut before each single space and the parts encoded by themselves.
+    be cut before each single space or line end and the parts encoded by
+    themselves.  Words after a space are kept without it.
     """
 
     def __init__(self, transducer: MergeTransducer):
@@ -255,8 +256,8 @@ class SpacedWords(PieceTable):
         self.pieces = PieceTable(transducer)
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = tuple(self.split(f" {word}"))
-        return ids if "\n" in word else self.keep(word, ids)
+        text = word if word.startswith("\n") else f" {word}"
+        return self.keep(word, tuple(self.split(text)))
 
     def split(self, text: str) -> Iterator[int]:
         return chain.from_iterable(map(self.pieces.__getitem__, PIECE.findall(text)))
@@ -265,7 +266,7 @@ class SpacedWords(PieceTable):
         """Token ids of a whole text."""
         if WIDE_SPACE.search(text):
             return self.split(text)
-        first, *words = text.split(" ")
+        first, *words = text.replace("\n", " \n").split(" ")
         return chain(self.split(first), chain.from_iterable(map(self.__getitem__, words)))
 
 
@@ -379,6 +380,18 @@ class Tokenizer:
 
         return text(column)
 
+    def round_trip(self, column):
+        """Token ids of a text column and the text they decode to, as one struct.
+
+        Decoding the result of :meth:`encode` in the same plan would encode every text twice.
+        """
+        @arrow_udf("token_ids array<int>, decoded_text string")
+        def coded(texts: pa.Array) -> pa.Array:
+            ids = self.codec().encode(texts)
+            return pa.StructArray.from_arrays([ids, self.codec().decode(ids)], ["token_ids", "decoded_text"])
+
+        return coded(column)
+
 
 def tokenize(docs: DataFrame, rank_file: str) -> DataFrame:
     """``doc_id``, ``token_ids`` and ``decoded_text`` of every row of ``docs``.
@@ -388,8 +401,8 @@ def tokenize(docs: DataFrame, rank_file: str) -> DataFrame:
     tokens are ordinary text.
     """
     tokenizer = Tokenizer(docs.sparkSession, rank_file)
-    encoded = docs.select("doc_id", tokenizer.encode(F.col("text")).alias("token_ids"))
-    return encoded.withColumn("decoded_text", tokenizer.decode(F.col("token_ids")))
+    coded = docs.select("doc_id", tokenizer.round_trip(F.col("text")).alias("coded"))
+    return coded.select("doc_id", "coded.token_ids", "coded.decoded_text")
 
 
 def token_digests(tokens: DataFrame) -> DataFrame:
