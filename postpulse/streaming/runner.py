@@ -82,24 +82,55 @@ def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> S
     return query
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as it takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
+
+
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    fs, p = _file_system(spark, folder)
+    return [found.getPath().getName() for found in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def claim_table(spark: SparkSession, table: str, query_id: str) -> None:
+    """Mark ``table`` as written by one stream; raise if another one writes it.
+
+    The id of a stream belongs to its checkpoint.  With a new checkpoint batch
+    numbers start again at 0, so its batches would be taken for those already there.
+    """
+    mark = f"_stream-{query_id}"
+    owners = [name for name in _names(spark, table) if name.startswith("_stream-")]
+    if any(name != mark for name in owners):
+        raise ValueError(f"{table} belongs to a stream with another checkpoint; use that one or a new table")
+    if not owners:
+        fs, p = _file_system(spark, f"{table}/{mark}")
+        fs.mkdirs(p)
 
 
 def write_batch_once(batch: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows to ``path`` exactly once, deleting nothing.
+    """Write one micro-batch's rows to ``path``, a folder of its table, exactly once.
 
     A trigger retried after a failure runs again with the same batch id and
     rows.  If its earlier attempt committed (the ``_SUCCESS`` marker exists)
-    the rows are already there and nothing is written; an attempt that did
-    not commit left no data files (Spark's default commit protocol moves
-    task files into place only at job commit), so appending writes the
-    single copy.
+    nothing is written.  An attempt that stopped before its commit left no data
+    files; one that stopped during it may have left some, which raises an error,
+    as nothing is ever deleted here: remove the folder, then start the stream again.
     """
-    if _path_exists(batch.sparkSession, f"{path}/_SUCCESS"):
+    spark = batch.sparkSession
+    query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if query_id:
+        claim_table(spark, path.rpartition("/")[0], query_id)
+    names = _names(spark, path)
+    if "_SUCCESS" in names:
         return
+    if any(name.startswith("part-") for name in names):
+        raise RuntimeError(f"{path} holds part of an unfinished commit; remove it and start the stream again")
     batch.write.mode("append").format(fmt).save(path)
 
 

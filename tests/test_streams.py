@@ -6,6 +6,7 @@ from collections import Counter
 
 import feeds
 import oracles
+import pytest
 from pyspark.sql import functions as F
 
 from postpulse.operators import counts, lateness
@@ -13,6 +14,7 @@ from postpulse.plans import feed_jobs
 from postpulse.sources.feed import good_records, list_feed_files, read_feed
 from postpulse.sources.window_export import export_rows, read_export_lines
 from postpulse.streaming import export
+from postpulse.streaming.ingest import read_ingested, start_feed_ingest
 from postpulse.streaming.runner import run_to_end
 
 T = dt.datetime
@@ -135,6 +137,30 @@ def test_ingest_keeps_good_and_quarantines_bad(spark, scratch):
     assert [(r["file_name"], r["record"].startswith('2024-01-01,"12:21"')) for r in bad] == [("f06.csv", True)]
 
 
+def test_a_table_refuses_a_stream_with_another_checkpoint(spark, scratch):
+    feed, posts, bad, ck = (os.path.join(scratch, p) for p in ("feed", "posts", "bad", "ck"))
+    os.makedirs(feed)
+    feeds.stage(feed)
+    run_to_end(start_feed_ingest(spark, feed, posts, bad, ck, available_now=True))
+    rows = _rows(read_ingested(spark, posts))
+    feeds.write_file(feed, "later.csv", ['2024-01-02,"9:00:00","later","app","outlet",""'], 1_800_000_000)
+    with pytest.raises(Exception, match="another checkpoint"):
+        run_to_end(start_feed_ingest(spark, feed, posts, bad, f"{ck}-new", available_now=True))
+    assert _rows(read_ingested(spark, posts)) == rows
+    run_to_end(start_feed_ingest(spark, feed, posts, bad, ck, available_now=True))
+    assert read_ingested(spark, posts).count() == sum(rows.values()) + 1
+
+
+def test_a_partly_committed_batch_is_not_written_again(spark, scratch):
+    from postpulse.streaming.runner import write_batch_once
+
+    path = os.path.join(scratch, "table", "batch=0")
+    spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    with pytest.raises(RuntimeError, match="unfinished commit"):
+        write_batch_once(spark.range(5), path)
+    assert spark.read.parquet(path).count() == 5
+
+
 def test_console_leaderboard_shows_first_rows(spark, scratch, capsys):
     feeds.stage(scratch)
     shown = feed_jobs.console_leaderboard(spark, scratch)
