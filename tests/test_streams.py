@@ -151,6 +151,21 @@ def test_a_table_refuses_a_stream_with_another_checkpoint(spark, scratch):
     assert read_ingested(spark, posts).count() == sum(rows.values()) + 1
 
 
+def test_a_timed_trigger_picks_up_files_while_it_runs(spark, scratch):
+    feed, posts, bad, ck = (os.path.join(scratch, p) for p in ("feed", "posts", "bad", "ck"))
+    os.makedirs(feed)
+    query = start_feed_ingest(spark, feed, posts, bad, ck, interval="1 second")
+    try:
+        for n in (1, 2):
+            line = f'2024-01-0{n},"9:00:00","post {n}","app","outlet",""'
+            feeds.write_file(feed, f"f{n}.csv", [line], 1_700_000_000 + n)
+            query.processAllAvailable()
+            assert read_ingested(spark, posts).count() == n
+        assert query.isActive
+    finally:
+        query.stop()
+
+
 def test_a_partly_committed_batch_is_not_written_again(spark, scratch):
     from postpulse.streaming.runner import write_batch_once
 
