@@ -43,6 +43,26 @@ def test_bpe_equals_the_reference_encoding_and_round_trips(spark):
         assert rows[n].decoded_text == (text or "")
 
 
+def test_words_cut_at_white_space_encode_like_the_whole_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    with open(path) as lines:
+        ranks = bpe.parse_ranks(lines)
+    known = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    words, draw = bpe.Codec(ranks).words, random.Random(3)
+    parts = [" ", "\n", "\t", "\r", "  ", "\x85", "casa", "é", "'s", "1", "."]
+    for _ in range(3000):
+        text = "".join(draw.choices(parts, k=draw.randint(0, 12)))
+        assert list(words.encode(text)) == known.encode_ordinary(text), repr(text)
+
+
+def test_each_text_is_encoded_once(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    digests = bpe.token_digests(bpe.tokenize(documents(spark, ODD), f"file://{path}"))
+    plan = digests._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert plan.count("coded(text") == 1
+
+
 def test_utf8_stream_holds_back_split_characters():
     data = "aé漢😀".encode() + b"\xe0\x28\xff\xf0\x9f"
     stream = bpe.Utf8Stream()
