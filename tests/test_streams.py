@@ -24,8 +24,16 @@ def _rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
+def _exported(spark, folder):
+    """The rows of an export folder, each of which must stand on exactly one line."""
+    lines = read_export_lines(spark, folder)
+    rows = _rows(export_rows(lines))
+    assert lines.count() == sum(rows.values())
+    return rows
+
+
 def _export_folder_rows(spark, folder):
-    return {(r[0], r[2]): r[3] for r in export_rows(read_export_lines(spark, folder)).collect()}
+    return {(start, tag): count for start, _, tag, count in _exported(spark, folder)}
 
 
 def test_watermark_sequence_with_restarts(spark, scratch):
@@ -89,7 +97,7 @@ def test_export_restart_equals_one_run(spark, scratch):
         start = 1_700_000_000 + 60 * feeds.PACED.index(part[0])
         feeds.stage(feed, part, start)
         run_to_end(export.start_windowed_export(spark, feed, out, ck, available_now=True), 300)
-    assert _rows(export_rows(read_export_lines(spark, out))) == uninterrupted
+    assert _exported(spark, out) == uninterrupted
 
 
 def test_leaderboards_equal_batch_counts(spark, scratch):
@@ -261,7 +269,7 @@ def test_closed_windows_equal_the_export_when_all_posts_arrive_together(spark, s
     feeds.write_file(feed, "all.csv", lines, 1_700_000_000)
     run_to_end(export.start_windowed_export(spark, feed, out, ck, available_now=True,
                                             files_per_trigger=None), 300)
-    streamed = _rows(export_rows(read_export_lines(spark, out)))
+    streamed = _exported(spark, out)
     posts = good_records(read_feed(spark, feed)).drop("file_name")
     assert _rows(windows.windowed_hashtag_counts_closed(posts)) == streamed
     assert streamed
@@ -276,7 +284,7 @@ def test_hourly_export_in_one_trigger_equals_closed_clock_hours(spark, scratch):
     feeds.write_file(feed, "all.csv", lines, 1_700_000_000)
     run_to_end(export.start_hourly_export(spark, feed, out, ck, available_now=True,
                                           files_per_trigger=None), 300)
-    streamed = _rows(export_rows(read_export_lines(spark, out)))
+    streamed = _exported(spark, out)
     posts = good_records(read_feed(spark, feed)).drop("file_name")
     closed = windows.closed_windows(windows.hourly_hashtag_counts(posts), windows.latest_hashtag_time(posts))
     assert _rows(closed) == streamed
