@@ -1,16 +1,17 @@
 """Approximate answers with memory that does not grow with the data.
 
-``approx_top_words`` finds the most used words with mergeable Misra-Gries
-summaries (Misra and Gries 1982; mergeability by Agarwal et al., "Mergeable
-Summaries", PODS 2012).  Each task folds its Arrow batches of words into a
-summary of at most ``k`` counters; summaries are then added up by word in one
-small aggregation.  A summary under-counts every word by at most
-``slack / (k + 1)``, where ``slack`` is the number of uses it dropped, so
-adding ``floor(total slack / (k + 1))`` to the summed counters gives an
-estimate between the exact count ``c`` and ``c + N / (k + 1)`` for ``N``
-kept uses.  With ``k = 1000`` the error stays below ``N / 1000``, and any
-word whose count exceeds the 20th largest count by more than that is in the
-top 20.
+``approx_top_words`` asks Spark's frequent-items sketch.  With 10,000 tracked
+words an estimate exceeds the exact count by less than ``N / 1000`` for ``N`` kept
+uses, and any word whose count exceeds the 20th largest by more than that is in
+the top 20.
+
+``heavy_hitters`` returns every candidate, with a bound that holds for any size of
+summary.  It adds up mergeable Misra-Gries summaries (Misra and Gries 1982;
+mergeability by Agarwal et al., "Mergeable Summaries", PODS 2012): each task folds
+its Arrow batches into at most ``k`` counters, which under-count every item by at
+most ``slack / (k + 1)``, where ``slack`` is the number of uses dropped.  Adding
+``floor(total slack / (k + 1))`` to the summed counters gives an estimate between
+the exact count ``c`` and ``c + N / (k + 1)``.
 
 ``approx_distinct_hashtags_by_date`` uses Spark's HyperLogLog++
 ``approx_count_distinct`` with a 1% relative standard deviation: about 16 KB
@@ -22,13 +23,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.counts import by_frequency
 from postpulse.operators.tokens import ANY_HASHTAG_UNITS, hashtag_tokens, word_tokens
 
 SUMMARY_SIZE = 1000
+TRACKED_WORDS = 10_000
 SUMMARY_SCHEMA = "item string, counter long, slack long"
 
 
@@ -85,24 +87,16 @@ def heavy_hitters(items: DataFrame, k: int = SUMMARY_SIZE) -> DataFrame:
     )
 
 
-def approx_top_words(posts: DataFrame, n: int = 20, k: int = SUMMARY_SIZE) -> DataFrame:
+def approx_top_words(posts: DataFrame, n: int = 20, tracked: int = TRACKED_WORDS) -> DataFrame:
     """Estimated ``n`` most used words: ``word, occurrences`` most used first.
 
-    The slack row is sorted ahead of the words, so one bounded top-``n + 1``
-    sort returns both the slack and the leading words; the slack is then
-    spread over those ``n + 1`` rows only.  Every word's estimate adds the
-    same amount, so ranking by summed counters is ranking by estimates.
+    Spark's frequent-items sketch keeps at most ``tracked`` words per task and
+    merges them on the way to one row, so the memory does not grow with the
+    vocabulary.  An estimate is never below the exact count.
     """
-    words = word_tokens(posts).select(F.col("word").alias("item"))
-    merged = merged_summaries(words, k)
-    order = [F.col("item").isNull().desc(), F.col("counter").desc(), F.col("item").asc()]
-    head = merged.orderBy(*order).limit(n + 1)
-    total_slack = F.max(F.when(F.col("item").isNull(), F.col("slack"))).over(Window.partitionBy())
-    out = head.select(
-        F.col("item").alias("word"),
-        _estimate(F.col("counter"), total_slack, k).alias("occurrences"),
-    ).where(F.col("word").isNotNull())
-    return out.orderBy(*by_frequency("word"))
+    top = F.expr(f"approx_top_k(word, {n}, {tracked})")
+    found = word_tokens(posts).agg(top.alias("top")).select(F.inline("top").alias("word", "occurrences"))
+    return found.orderBy(*by_frequency("word"))
 
 
 def approx_distinct_hashtags_by_date(posts: DataFrame, rsd: float = 0.01) -> DataFrame:

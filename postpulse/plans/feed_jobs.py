@@ -18,7 +18,7 @@ from postpulse.plans.workspace import new_folder
 from postpulse.sources.feed import good_records, list_feed_files, read_feed, with_record_status
 from postpulse.sources.window_export import export_rows, read_export_lines
 from postpulse.streaming import change_log, console, dedup, export, ingest, leaderboards
-from postpulse.streaming.runner import run_to_end
+from postpulse.streaming.runner import run_to_end, stop_after
 
 #: The export keeps only open windows; more state partitions cost time at every trigger.
 EXPORT_STATE_PARTITIONS = 2
@@ -87,6 +87,15 @@ def paced_export_replay(
     return lateness.paced_export_rows(records, arrivals)
 
 
+def export_gap_report(
+    spark: SparkSession, feed_folder: str, arrivals: DataFrame | None = None
+) -> DataFrame:
+    """Per day, how many rows of the paced windowed export late files left out or too low."""
+    if arrivals is None:
+        arrivals = list_feed_files(spark, feed_folder)
+    return lateness.export_gap_report(good_records(read_feed(spark, feed_folder)), arrivals)
+
+
 def feed_dedup_merge(
     spark: SparkSession,
     feed_folder: str,
@@ -169,6 +178,27 @@ def windowed_hashtag_export_stream(
     return export_rows(read_export_lines(spark, export_folder))
 
 
+def windowed_hashtag_export_restart(
+    spark: SparkSession, feed_folder: str, export_folder: str | None = None, triggers: tuple[int, ...] = (3, 5)
+) -> DataFrame:
+    """The windowed export, stopped while files are waiting and restarted on its checkpoint.
+
+    It stops once for each number in ``triggers``, after so many triggers, and
+    then runs to the end.  The rows are those of an export that never stopped.
+    """
+    export_folder = export_folder or new_folder(spark, "window_export")
+    checkpoint = new_folder(spark, "window_export_checkpoint")
+
+    def start():
+        return export.start_windowed_export(spark, feed_folder, export_folder, checkpoint, available_now=True,
+                                            state_partitions=EXPORT_STATE_PARTITIONS)
+
+    for n in triggers:
+        stop_after(start(), n)
+    run_to_end(start())
+    return export_rows(read_export_lines(spark, export_folder))
+
+
 def hashtag_leaderboard_upsert(
     spark: SparkSession, feed_folder: str, table: str | None = None, checkpoint: str | None = None,
     files_per_trigger: int | None = None,

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.operators import counts, quality, ranking, rollups, sketches, tokens, trends, windows
+from postpulse.operators import associations, counts, quality, ranking, rollups, sketches, tokens, trends, windows
 from postpulse.plans.workspace import new_folder
 from postpulse.sources.posts import read_posts
 from postpulse.sources.window_export import export_rows, read_export_lines, write_export
@@ -197,3 +197,13 @@ def outlet_hashtag_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clock hours in which a hashtag's uses exceed three times its trailing 24-hour mean."""
     return trends.hashtag_spikes(posts(spark, data_dir))
+
+
+def related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hashtag, the ten hashtags most closely tied to it by use in the same posts."""
+    return associations.related_hashtags(posts(spark, data_dir))
+
+
+def daily_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that set each posting date apart from the others."""
+    return associations.daily_keywords(posts(spark, data_dir))

@@ -82,6 +82,17 @@ def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> S
     return query
 
 
+def stop_after(query: StreamingQuery, triggers: int) -> StreamingQuery:
+    """Stop ``query`` once it has finished ``triggers`` triggers, whatever it is doing then.
+
+    ``triggers`` is at most the progress reports a session keeps (100 by default).
+    """
+    while query.isActive and len(query.recentProgress) < triggers:
+        query.awaitTermination(0.05)
+    query.stop()
+    return run_to_end(query)
+
+
 def _file_system(spark: SparkSession, path: str):
     """The Hadoop file system of ``path`` and the path as it takes it."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -14,7 +14,7 @@ ORDERED = {
     "distinct_record_hashtag_counts", "hashtag_top20", "date_hashtag_top20", "word_top20",
     "daily_top_hashtags", "daily_totals_from_windows", "monthly_totals_from_windows",
     "rising_hashtags", "hashtag_first_seen", "outlet_daily_activity", "outlet_hashtag_share",
-    "hashtag_spikes",
+    "hashtag_spikes", "related_hashtags", "daily_keywords",
 }
 
 
