@@ -1,143 +1,205 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the exact cosine of their TF-IDF vectors over the terms that
-tell the two labels apart.  The labelled examples lie in an inverted index whose
-blocks know the greatest weight of every term, so most blocks are never opened.
-The examples found vote by their similarity, which gives a score and its evidence.
+Texts are compared by the exact cosine of their TF-IDF vectors over all terms, in
+which terms that go with one label weigh more.  The labelled examples lie in an
+inverted index whose blocks know the greatest weight of every frequent term, so most
+examples are never compared in full.  The examples found vote by their similarity,
+which gives a score and its evidence.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.decontamination import words
+from postpulse.llm.decontamination import spread, words
 from postpulse.llm.staging import stage
+from postpulse.llm.word_windows import word_hashes
 
 #: Labelled documents learned from; of more, those with the lowest hash.
 MAX_EXAMPLES = 20_000
-#: Terms compared, how surely a term must go with a label (log-likelihood ratio), and
-#: how many times it must raise or lower the share of toxic texts.
-MAX_TERMS = 512
+#: How surely a term must go with a label (log-likelihood ratio) to be named as evidence.
 MIN_ASSOCIATION = 20.0
-MIN_LIFT = 3.0
+#: Association that one term in a hundred reaches by chance; what exceeds it adds weight.
+CHANCE = 6.63
 NEIGHBOURS = 15
-#: Weight of the examples' average label in every vote.
+#: Weight of the clean vote that every text starts with.
 PRIOR = 0.5
 BLOCK = 64
+#: Share of the examples from which on a term is frequent.
+FREQUENT = 0.3
 #: Beginnings of words that count as terms, in bytes: word families share them.
 STEMS = (4, 5, 6)
+#: Parts in which terms are counted, by the first bits of their hashes.
+PART_BITS = 6
 
-FEATURES = "doc_id long, terms array<int>, uses array<int>"
+TALLIES = "part int, terms binary, documents binary"
+EXAMPLES = "doc_id long, toxic int, terms binary, uses binary, single double"
 SCORES = "doc_id long, score double, neighbours array<struct<doc_id:long,similarity:double,toxic:int>>, terms array<string>"
 
 
-def text_terms(text: str | None) -> Counter:
-    """Words of a text and their beginnings, with the number of uses."""
-    found = Counter(words((text or "").lower()))
-    stems: Counter = Counter()
-    for word, uses in found.items():
-        for size in STEMS:
-            if len(word) > size:
-                stems[word[:size] + b"*"] += uses
-    return found + stems
+def text_terms(texts: Iterable[str | None]) -> tuple[np.ndarray, list[bytes], list[tuple[np.ndarray, np.ndarray]]]:
+    """Words of texts and their beginnings.
+
+    Returns the hashes of all terms, ascending, their spelling, and for every text the
+    places of its terms among them with the number of uses.
+    """
+    number: defaultdict[bytes, int] = defaultdict(count().__next__)
+    found = [np.array([number[w] for w in words((text or "").lower())], np.int64) for text in texts]
+    known = list(number)
+    spelled = list(known)
+    size = np.array([len(w) for w in known], np.int64)
+    for stem in STEMS:
+        spelled += [w[:stem] + b"*" for w in known if len(w) > stem]
+    hashes, first, place = np.unique(word_hashes(spelled), return_index=True, return_inverse=True)
+    terms, end = np.full((len(known), 1 + len(STEMS)), -1), len(known)
+    terms[:, 0] = place[:end]
+    for column, stem in enumerate(STEMS, 1):
+        longer = np.flatnonzero(size > stem)
+        terms[longer, column] = place[end : end + len(longer)]
+        end += len(longer)
+    rows = []
+    for own in found:
+        at, uses = np.unique(terms[own], return_counts=True)
+        none = int(len(at) > 0 and at[0] < 0)
+        rows.append((at[none:], uses[none:]))
+    return hashes, [spelled[n] for n in first], rows
+
+
+def shared_terms(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the terms that more than one row has, ascending, and their numbers of rows."""
+
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            hashes, _, rows = text_terms(batch["text"])
+            documents = np.zeros(len(hashes), np.int64)
+            for at, _ in rows:
+                documents[at] += 1
+            part = hashes >> np.uint64(64 - PART_BITS)
+            parts, starts = np.unique(part, return_index=True)
+            yield pd.DataFrame({
+                "part": parts.astype(np.int32),
+                "terms": [p.tobytes() for p in np.split(hashes, starts[1:])[: len(parts)]],
+                "documents": [p.tobytes() for p in np.split(documents, starts[1:])[: len(parts)]],
+            })
+
+    def merge(tallies: pd.DataFrame) -> pd.DataFrame:
+        hashes, place = np.unique(np.frombuffer(b"".join(tallies["terms"]), np.uint64), return_inverse=True)
+        documents = np.bincount(place, np.frombuffer(b"".join(tallies["documents"]), np.int64)).astype(np.int64)
+        shared = documents > 1
+        return pd.DataFrame({"part": tallies["part"].iloc[:1], "terms": [hashes[shared].tobytes()], "documents": [documents[shared].tobytes()]})
+
+    merged = sorted(texts.select("text").mapInPandas(tally, TALLIES).groupBy("part").applyInPandas(merge, TALLIES).collect())
+    return tuple(np.frombuffer(b"".join(r[c] for r in merged), kind) for c, kind in (("terms", np.uint64), ("documents", np.int64)))
 
 
-def association(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Column:
-    """Log-likelihood ratio of a term's presence against the label."""
+def places(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where each hash stands in ``known``, or -1."""
+    if not len(known):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[at] == hashes, at, -1)
+
+
+def split_shared(at: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Shared terms of a text with their uses, and the squared frequencies of its other terms."""
+    shared = at >= 0
+    return at[shared], uses[shared], float(((1 + np.log(uses[~shared])) ** 2).sum())
+
+
+def association(toxic: np.ndarray, clean: np.ndarray, all_toxic: int, all_clean: int) -> np.ndarray:
+    """Log-likelihood ratio of a term's presence against the label; 0 for terms of a single example."""
     total = all_toxic + all_clean
     present = toxic + clean
 
-    def part(seen: Column, expected: Column) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+    def part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        return seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
 
-    return 2 * (
+    ratio = 2 * (
         part(toxic, present * all_toxic / total) + part(clean, present * all_clean / total)
         + part(all_toxic - toxic, (total - present) * all_toxic / total)
         + part(all_clean - clean, (total - present) * all_clean / total)
     )
+    return np.where(present > 1, np.maximum(ratio, 0.0), 0.0)
 
 
-def telling_terms(examples: DataFrame, max_terms: int, min_association: float) -> list[bytes]:
-    """Terms that go with one label, the strongest first.  ``examples``: ``text, toxic``."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sides = Counter(), Counter()
-            for text, toxic in zip(batch["text"], batch["toxic"]):
-                sides[toxic].update(text_terms(text).keys())
-            terms = list(sides[0] | sides[1])
-            yield pd.DataFrame({"term": terms, "toxic": [sides[1][t] for t in terms], "clean": [sides[0][t] for t in terms]})
-
-    sizes = examples.groupBy().agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
-    toxic, clean = (int(x or 0) for x in sizes)
-    if not toxic or not clean:
-        return []
-    counts = examples.mapInPandas(count, "term binary, toxic long, clean long")
-    counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    strength = association(F.col("toxic"), F.col("clean"), toxic, clean)
-    lift = F.col("toxic") / (F.col("toxic") + F.col("clean")) * ((toxic + clean) / toxic)
-    telling = (strength >= min_association) & ((lift >= MIN_LIFT) | (lift <= 1 / MIN_LIFT))
-    strong = counts.where(telling).select("term", strength.alias("strength"))
-    return [bytes(r.term) for r in strong.orderBy(F.desc("strength"), "term").limit(max_terms).collect()]
-
-
-def weigh(terms: np.ndarray, uses: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """TF-IDF weights of one text, of length 1."""
-    weights = (1 + np.log(uses)) * idf[terms]
-    return weights / max(float(np.sqrt(weights @ weights)), 1e-12)
+def weigh(terms: np.ndarray, uses: np.ndarray, weights: np.ndarray, rest: float = 0.0) -> np.ndarray:
+    """TF-IDF weights of one text, of length 1 together with terms that add ``rest`` to the squares."""
+    own = (1 + np.log(uses)) * weights[terms]
+    return own / max(float(np.sqrt(own @ own + rest)), 1e-12)
 
 
 class BlockMaxIndex:
-    """Exact nearest examples by cosine, without opening blocks that can't hold any.
+    """Exact nearest examples by cosine, without comparing most of them in full.
 
-    ``vectors`` are pairs of term numbers and weights.  Similar examples lie
-    together, so a block's greatest weights say much about its members.
+    ``vectors`` are pairs of term numbers and weights.  Terms have posting lists.  Of
+    frequent terms, which weigh little, first only the greatest weight in each block
+    of examples counts; similar examples lie together, so it says much about them.
     """
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int, block: int = BLOCK):
-        leading = [(int(t[w.argmax()]), *map(int, t)) for t, w in vectors]
+        leading = [tuple(t[np.argsort(-w, kind="stable")[:4]].tolist()) for t, w in vectors]
         self.order = np.array(sorted(range(len(vectors)), key=leading.__getitem__), np.int64)
-        self.weights = np.zeros((-(-len(vectors) // block), block, n_terms), np.float32)
+        self.block, blocks = block, -(-len(vectors) // block)
+        uses = np.zeros(n_terms, np.int64)
+        for terms, _ in vectors:
+            uses[terms] += 1
+        frequent = np.flatnonzero(uses > FREQUENT * len(vectors))
+        self.column = np.full(n_terms, -1, np.int32)
+        self.column[frequent] = np.arange(len(frequent))
+        self.frequent = np.zeros((blocks * block, len(frequent)), np.float32)
+        uses[frequent] = 0
+        self.starts = np.concatenate([[0], np.cumsum(uses)])
+        self.owners, self.weights = np.zeros(self.starts[-1], np.int32), np.zeros(self.starts[-1], np.float32)
+        free = self.starts[:-1].copy()
         for place, member in enumerate(self.order):
             terms, weights = vectors[member]
-            self.weights[place // block, place % block, terms] = weights
-        self.greatest = self.weights.max(axis=1)
+            column = self.column[terms]
+            often, rare = column >= 0, terms[column < 0]
+            self.frequent[place, column[often]] = weights[often]
+            self.owners[free[rare]] = place
+            self.weights[free[rare]] = weights[~often]
+            free[rare] += 1
+        self.greatest = self.frequent.reshape(blocks, block, len(frequent)).max(axis=1)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, int]]:
         """Up to ``k`` examples that share a term: similarity and number, the best first."""
-        bounds = self.greatest[:, terms] @ weights
-        size = self.weights.shape[1]
-        best: list[tuple[float, int]] = []
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(best) == k and bounds[b] < best[-1][0] - 1e-6:
-                break
-            scores = self.weights[b][:, terms] @ weights
-            least = best[-1][0] - 1e-6 if len(best) == k else 0.0
-            own = np.flatnonzero(scores > max(least, 0.0))
-            best += [(round(float(scores[n]), 6), int(self.order[b * size + n])) for n in own]
-            best = sorted(best, key=lambda x: (-x[0], x[1]))[:k]
-        return best
-
-
-def vote(found: list[tuple[float, int]], labels: np.ndarray, base: float, prior: float = PRIOR) -> float:
-    """Average label of the examples found, weighted by similarity, with the base rate mixed in."""
+        column = self.column[terms]
+        often = np.zeros(self.frequent.shape[1], np.float32)
+        often[column[column >= 0]] = weights[column >= 0]
+        rare, own = terms[column < 0], weights[column < 0]
+        lengths = self.starts[rare + 1] - self.starts[rare]
+        at = spread(self.starts[rare], lengths)
+        scores = np.bincount(self.owners[at], self.weights[at] * np.repeat(own, lengths), minlength=len(self.frequent))
+        bounds = scores + np.repeat(self.greatest @ often, self.block)
+        least = 0.0
+        if len(self.order) > k:
+            best = np.argpartition(-scores[: len(self.order)], k)[:k]
+            least = float((scores[best] + self.frequent[best] @ often).min())
+        near = np.flatnonzero((bounds > 0) & (bounds >= least - 1e-6))
+        full = scores[near] + self.frequent[near] @ often
+        kept = full > 0
+        found = zip(np.round(full[kept], 6).tolist(), self.order[near[kept]].tolist())
+        return sorted(found, key=lambda x: (-x[0], x[1]))[:k]
+
+
+def vote(found: list[tuple[float, int]], labels: np.ndarray, prior: float = PRIOR) -> float:
+    """Average label of the examples found, weighted by similarity, with a clean vote mixed in."""
     similarity = np.array([s for s, _ in found])
     own = labels[[n for _, n in found]] if found else np.zeros(0)
-    return float((similarity @ own + prior * base) / (similarity.sum() + prior))
+    return float(similarity @ own / (similarity.sum() + prior))
 
 
 def score_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     min_association: float = MIN_ASSOCIATION,
     neighbours: int = NEIGHBOURS,
 ) -> DataFrame:
@@ -147,60 +209,61 @@ def score_toxicity(
     several labels of a document the greatest counts).  Up to ``max_examples``
     labelled documents are learned from; term frequencies come from all documents.
     Returns one row per row of ``docs``: ``doc_id``, ``score``, the ``neighbours`` that
-    voted and the telling ``terms`` found.  Equal texts have equal scores.  Texts
-    without a telling term, null and empty ones among them, get the share of toxic
-    examples, or 0 without examples.  Other columns are left out.
+    voted and the ``terms`` found that tell the labels apart, the strongest first.
+    Equal texts have equal scores.  Texts that share no term with an example, null and
+    empty ones among them, get 0.  Other columns are left out.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
     sample = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sample = stage(sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "toxicity-sample")
-    examples = stage(texts.join(F.broadcast(sample), "doc_id").select("text", "toxic"), "toxicity-examples")
-    vocabulary = telling_terms(examples, max_terms, min_association)
-    number = spark.sparkContext.broadcast({t: n for n, t in enumerate(vocabulary)})
+    total = texts.count()
+    hashes, documents = shared_terms(texts)
+    known = spark.sparkContext.broadcast(hashes)
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = number.value
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [
-                sorted((known[t], n) for t, n in text_terms(text).items() if t in known)
-                for text in batch["text"]
-            ]
+            own, _, rows = text_terms(batch["text"])
+            at = places(own, known.value)
+            parts = [split_shared(at[t], uses) for t, uses in rows]
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "terms": [[t for t, _ in r] for r in rows], "uses": [[n for _, n in r] for r in rows],
+                "doc_id": batch["doc_id"], "toxic": batch["toxic"],
+                "terms": [t.astype(np.int32).tobytes() for t, _, _ in parts],
+                "uses": [uses.astype(np.int32).tobytes() for _, uses, _ in parts],
+                "single": [single for _, _, single in parts],
             })
 
-    features = stage(texts.mapInPandas(find, FEATURES), "toxicity-features")
-    total = features.count()
-
-    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = sum((np.bincount(np.concatenate([*b["terms"], []]).astype(int), minlength=len(idf)) for b in batches), np.zeros(len(idf), int))
-        yield pd.DataFrame({"term": np.flatnonzero(counts), "documents": counts[counts > 0]})
-
-    idf = np.zeros(len(vocabulary))
-    tallies = features.select("terms").mapInPandas(tally, "term int, documents long")
-    for row in tallies.groupBy("term").agg(F.sum("documents").alias("documents")).collect():
-        idf[row["term"]] = math.log((1 + total) / row["documents"])
-    known = features.join(F.broadcast(sample), "doc_id")
-    base = examples.agg(F.avg("toxic")).first()[0] or 0.0
-    voters = known.where(F.size("terms") > 0).select("doc_id", "terms", "uses", "toxic").distinct().orderBy("doc_id").collect()
-    vectors = [(np.array(r.terms), weigh(np.array(r.terms), np.array(r.uses), idf)) for r in voters]
-    index = BlockMaxIndex(vectors, len(vocabulary))
-    model = spark.sparkContext.broadcast((index, idf, [(r.doc_id, r.toxic) for r in voters], vocabulary, base))
+    examples = texts.join(F.broadcast(sample), "doc_id").mapInPandas(pack, EXAMPLES)
+    voters = sorted(examples.where(F.length("terms") > 0).distinct().collect())
+    terms = [np.frombuffer(r.terms, np.int32) for r in voters]
+    own_labels = np.array([r.toxic for r in voters], np.int64)
+    sides = np.zeros((2, len(hashes)), np.int64)
+    for own, toxic in zip(terms, own_labels):
+        sides[toxic, own] += 1
+    strength = association(sides[1], sides[0], int(own_labels.sum()), int((1 - own_labels).sum())) if voters else np.zeros(len(hashes))
+    weights = np.log((1 + total) / documents) * (1 + np.maximum(strength - CHANCE, 0))
+    alone = float(np.log(1 + total)) ** 2
+    vectors = [(t, weigh(t, np.frombuffer(r.uses, np.int32), weights, r.single * alone).astype(np.float32)) for t, r in zip(terms, voters)]
+    index = BlockMaxIndex(vectors, len(hashes))
+    model = spark.sparkContext.broadcast((index, weights, strength, [(r.doc_id, r.toxic) for r in voters]))
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index, idf, voters, vocabulary, base = model.value
+        index, weights, strength, voters = model.value
         own_labels = np.array([toxic for _, toxic in voters], float)
         for batch in batches:
             scores, votes, evidence = [], [], []
-            for terms, uses in zip(batch["terms"], batch["uses"]):
-                found = index.nearest(terms, weigh(terms, uses, idf), neighbours) if len(terms) and voters else []
-                scores.append(vote(found, own_labels, base))
+            own, spelled, rows = text_terms(batch["text"])
+            at = places(own, known.value)
+            for found_at, uses in rows:
+                terms, shared_uses, single = split_shared(at[found_at], uses)
+                found = index.nearest(terms, weigh(terms, shared_uses, weights, single * alone), neighbours) if len(terms) and voters else []
+                scores.append(vote(found, own_labels))
                 votes.append([{"doc_id": voters[n][0], "similarity": s, "toxic": voters[n][1]} for s, n in found])
-                evidence.append([vocabulary[t].decode("utf-8", "replace") for t in terms])
+                telling = [(-strength[t], spelled[n]) for t, n in zip(at[found_at], found_at) if t >= 0 and strength[t] >= min_association]
+                evidence.append([term.decode("utf-8", "replace") for _, term in sorted(telling)])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "neighbours": votes, "terms": evidence})
 
-    return features.mapInPandas(judge, SCORES)
+    return texts.mapInPandas(judge, SCORES)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:

@@ -128,6 +128,14 @@ def test_toxic_words_raise_scores_of_unseen_texts(spark):
     assert {r.score for r in toxicity.score_toxicity(documents(spark, texts), labels.limit(0)).collect()} == {0.0}
 
 
+def test_texts_without_telling_words_have_neighbours(spark):
+    texts = [prose(300 + n % 10, 20) + f" own{n}" + (" vile" if n % 4 == 0 else "") for n in range(80)]
+    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(60)], "doc_id long, toxic int")
+    rows = {r.doc_id: r for r in toxicity.score_toxicity(documents(spark, texts), labels).collect()}
+    for n in (61, 67, 79):
+        assert not rows[n].terms and {v.doc_id % 10 for v in rows[n].neighbours[:3]} == {n % 10}
+
+
 def test_block_max_search_equals_brute_force():
     chosen = np.random.default_rng(3)
     vectors = []
