@@ -136,6 +136,13 @@ def test_texts_without_telling_words_have_neighbours(spark):
         assert not rows[n].terms and {v.doc_id % 10 for v in rows[n].neighbours[:3]} == {n % 10}
 
 
+def test_clean_texts_stay_when_half_of_the_labels_are_toxic(spark):
+    texts = [prose(400 + n, 20) + (" vile" if n % 2 == 0 else "") for n in range(80)] + ODD
+    labels = spark.createDataFrame([(n, int(n % 2 == 0)) for n in range(60)], "doc_id long, toxic int")
+    kept = {r.doc_id for r in toxicity.without_toxic(documents(spark, texts), labels, 0.3).collect()}
+    assert kept & set(range(60, 85)) == {*range(61, 80, 2), *range(80, 85)}
+
+
 def test_block_max_search_equals_brute_force():
     chosen = np.random.default_rng(3)
     vectors = []
