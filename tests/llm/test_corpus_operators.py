@@ -119,6 +119,18 @@ def test_recurring_lines_go_but_copies_stay(spark):
     assert rows[0].text == f"{prose(20, 30)}\n{prose(50, 30)}" and rows[12].text == prose(99, 20)
 
 
+def test_short_pages_lose_their_boilerplate(spark):
+    texts = [f"{prose(500, 30)}\n{prose(600 + n, 12)}\n{prose(501, 10)}" for n in range(12)]
+    rows = line_dedup.drop_recurring_lines(documents(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in rows} == {n: prose(600 + n, 12) for n in range(12)}
+
+
+def test_near_copies_keep_their_shared_lines(spark):
+    shared = "\n".join(prose(700 + n, 20) for n in range(10))
+    texts = [f"{shared}\n{prose(720 + n, 12)}" for n in range(12)]
+    assert {r.lines_dropped for r in line_dedup.drop_recurring_lines(documents(spark, texts)).collect()} == {0}
+
+
 def test_toxic_words_raise_scores_of_unseen_texts(spark):
     texts = [prose(200 + n, 20) + (" vile" if n % 4 == 0 else "") for n in range(80)] + ODD
     labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(60)], "doc_id long, toxic int")
