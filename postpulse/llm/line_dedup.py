@@ -17,7 +17,7 @@ from postpulse.llm.staging import stage
 MIN_DOCUMENTS = 10
 #: Leading tokens that lines of one leaf share.
 DEPTH = 3
-#: Share of a template's tokens that must be fixed.
+#: Share of a template's tokens after the leading ones that must be fixed.
 MIN_FIXED = 0.5
 #: Two documents with the same recurring lines, each beyond this share of its characters,
 #: have three quarters of their union in common: they are copies.
@@ -75,7 +75,7 @@ def boilerplate_lines(docs: DataFrame, min_documents: int, depth: int, min_fixed
             F.sort_array(F.collect_list(F.struct(
                 "place", F.when(F.col("uses").isNotNull(), F.col("token")).otherwise(FIELD).alias("token")
             )))["token"].alias("template"),
-            F.avg(F.col("uses").isNotNull().cast("int")).alias("fixed"),
+            F.coalesce(F.avg(F.when(F.col("place") >= depth, F.col("uses").isNotNull().cast("int"))), F.lit(1.0)).alias("fixed"),
         )
         .where(F.col("fixed") >= min_fixed)
         .select("leaf", "line", F.xxhash64("leaf", "template").alias("template"))

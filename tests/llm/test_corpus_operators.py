@@ -131,6 +131,11 @@ def test_near_copies_keep_their_shared_lines(spark):
     assert {r.lines_dropped for r in line_dedup.drop_recurring_lines(documents(spark, texts)).collect()} == {0}
 
 
+def test_different_short_lines_with_one_beginning_stay(spark):
+    texts = [f"{prose(800 + n, 30)}\nHow to make {prose(820 + n, 3)}" for n in range(12)]
+    assert {r.lines_dropped for r in line_dedup.drop_recurring_lines(documents(spark, texts)).collect()} == {0}
+
+
 def test_toxic_words_raise_scores_of_unseen_texts(spark):
     texts = [prose(200 + n, 20) + (" vile" if n % 4 == 0 else "") for n in range(80)] + ODD
     labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(60)], "doc_id long, toxic int")
