@@ -156,7 +156,7 @@ class BlockMaxIndex:
         self.frequent = np.zeros((blocks * block, len(frequent)), np.float32)
         uses[frequent] = 0
         self.starts = np.concatenate([[0], np.cumsum(uses)])
-        self.owners, self.weights = np.zeros(self.starts[-1], np.int32), np.zeros(self.starts[-1], np.float32)
+        self.owners, self.weights = np.zeros(self.starts[-1], np.min_scalar_type(len(vectors))), np.zeros(self.starts[-1], np.float32)
         free = self.starts[:-1].copy()
         for place, member in enumerate(self.order):
             terms, weights = vectors[member]
