@@ -12,18 +12,20 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from postpulse.llm.decontamination import spread, words
 from postpulse.llm.staging import stage
 from postpulse.llm.word_windows import word_hashes
 
-#: Labelled documents learned from; of more, those with the lowest hash.
-MAX_EXAMPLES = 20_000
+#: Labelled documents learned from; of more, those with the lowest hash.  A search
+#: takes longer with more of them, and clean texts are misjudged with far fewer.
+MAX_EXAMPLES = 3_000
 #: How surely a term must go with a label (log-likelihood ratio) to be named as evidence.
 MIN_ASSOCIATION = 20.0
 #: Association that one term in a hundred reaches by chance; what exceeds it adds weight.
@@ -36,11 +38,8 @@ BLOCK = 64
 FREQUENT = 0.3
 #: Beginnings of words that count as terms, in bytes: word families share them.
 STEMS = (4, 5, 6)
-#: Parts in which terms are counted, by the first bits of their hashes.
-PART_BITS = 6
 
-TALLIES = "part int, terms binary, documents binary"
-EXAMPLES = "doc_id long, toxic int, terms binary, uses binary, single double"
+EXAMPLES = "doc_id long, toxic int, terms binary, uses binary"
 SCORES = "doc_id long, score double, neighbours array<struct<doc_id:long,similarity:double,toxic:int>>, terms array<string>"
 
 
@@ -72,33 +71,6 @@ def text_terms(texts: Iterable[str | None]) -> tuple[np.ndarray, list[bytes], li
     return hashes, [spelled[n] for n in first], rows
 
 
-def shared_terms(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the terms that more than one row has, ascending, and their numbers of rows."""
-
-    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            hashes, _, rows = text_terms(batch["text"])
-            documents = np.zeros(len(hashes), np.int64)
-            for at, _ in rows:
-                documents[at] += 1
-            part = hashes >> np.uint64(64 - PART_BITS)
-            parts, starts = np.unique(part, return_index=True)
-            yield pd.DataFrame({
-                "part": parts.astype(np.int32),
-                "terms": [p.tobytes() for p in np.split(hashes, starts[1:])[: len(parts)]],
-                "documents": [p.tobytes() for p in np.split(documents, starts[1:])[: len(parts)]],
-            })
-
-    def merge(tallies: pd.DataFrame) -> pd.DataFrame:
-        hashes, place = np.unique(np.frombuffer(b"".join(tallies["terms"]), np.uint64), return_inverse=True)
-        documents = np.bincount(place, np.frombuffer(b"".join(tallies["documents"]), np.int64)).astype(np.int64)
-        shared = documents > 1
-        return pd.DataFrame({"part": tallies["part"].iloc[:1], "terms": [hashes[shared].tobytes()], "documents": [documents[shared].tobytes()]})
-
-    merged = sorted(texts.select("text").mapInPandas(tally, TALLIES).groupBy("part").applyInPandas(merge, TALLIES).collect())
-    return tuple(np.frombuffer(b"".join(r[c] for r in merged), kind) for c, kind in (("terms", np.uint64), ("documents", np.int64)))
-
-
 def places(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Where each hash stands in ``known``, or -1."""
     if not len(known):
@@ -107,10 +79,10 @@ def places(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.where(known[at] == hashes, at, -1)
 
 
-def split_shared(at: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Shared terms of a text with their uses, and the squared frequencies of its other terms."""
-    shared = at >= 0
-    return at[shared], uses[shared], float(((1 + np.log(uses[~shared])) ** 2).sum())
+def split_known(at: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Known terms of a text with their uses, and the squared frequencies of its other terms."""
+    known = at >= 0
+    return at[known], uses[known], float(((1 + np.log(uses[~known])) ** 2).sum())
 
 
 def association(toxic: np.ndarray, clean: np.ndarray, all_toxic: int, all_clean: int) -> np.ndarray:
@@ -196,6 +168,37 @@ def vote(found: list[tuple[float, int]], labels: np.ndarray, prior: float = PRIO
     return float(similarity @ own / (similarity.sum() + prior))
 
 
+class Learned(NamedTuple):
+    """What the labelled examples teach: terms (hashes, ascending) and an index of the examples.
+
+    ``strength`` is each term's association with the labels, ``unknown`` the weight of
+    terms that no example has, and ``voters`` are the examples' ids and labels.
+    """
+
+    terms: np.ndarray
+    weights: np.ndarray
+    strength: np.ndarray
+    unknown: float
+    index: BlockMaxIndex
+    voters: list[tuple[int, int]]
+
+
+def learn(examples: list[Row]) -> Learned:
+    """Weigh the terms of the examples and index their vectors."""
+    examples = sorted(examples)
+    sizes = [len(r.terms) // 8 for r in examples]
+    terms, place = np.unique(np.frombuffer(b"".join(r.terms for r in examples), np.uint64), return_inverse=True)
+    rows = np.split(place, np.cumsum(sizes)[:-1]) if examples else []
+    toxic = np.repeat(np.array([r.toxic for r in examples], np.int64), sizes)
+    sides = [np.bincount(place[toxic == label], minlength=len(terms)) for label in (0, 1)]
+    n_toxic = sum(r.toxic for r in examples)
+    strength = association(sides[1], sides[0], n_toxic, len(examples) - n_toxic) if examples else np.zeros(0)
+    unknown = float(np.log(1 + len(examples)))
+    weights = (unknown - np.log(sides[0] + sides[1])) * (1 + np.maximum(strength - CHANCE, 0))
+    vectors = [(t, weigh(t, np.frombuffer(r.uses, np.int32), weights).astype(np.float32)) for t, r in zip(rows, examples)]
+    return Learned(terms, weights, strength, unknown, BlockMaxIndex(vectors, len(terms)), [(r.doc_id, r.toxic) for r in examples])
+
+
 def score_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -207,59 +210,46 @@ def score_toxicity(
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; other rows are ignored, and of
     several labels of a document the greatest counts).  Up to ``max_examples``
-    labelled documents are learned from; term frequencies come from all documents.
+    labelled documents are learned from; they also give the terms and their document
+    frequencies, so what the driver holds doesn't grow with ``docs``.
     Returns one row per row of ``docs``: ``doc_id``, ``score``, the ``neighbours`` that
     voted and the ``terms`` found that tell the labels apart, the strongest first.
     Equal texts have equal scores.  Texts that share no term with an example, null and
     empty ones among them, get 0.  Other columns are left out.
     """
-    spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
     sample = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sample = stage(sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "toxicity-sample")
-    total = texts.count()
-    hashes, documents = shared_terms(texts)
-    known = spark.sparkContext.broadcast(hashes)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             own, _, rows = text_terms(batch["text"])
-            at = places(own, known.value)
-            parts = [split_shared(at[t], uses) for t, uses in rows]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "toxic": batch["toxic"],
-                "terms": [t.astype(np.int32).tobytes() for t, _, _ in parts],
-                "uses": [uses.astype(np.int32).tobytes() for _, uses, _ in parts],
-                "single": [single for _, _, single in parts],
+                "terms": [own[at].tobytes() for at, _ in rows],
+                "uses": [uses.astype(np.int32).tobytes() for _, uses in rows],
             })
 
     examples = texts.join(F.broadcast(sample), "doc_id").mapInPandas(pack, EXAMPLES)
-    voters = sorted(examples.where(F.length("terms") > 0).distinct().collect())
-    terms = [np.frombuffer(r.terms, np.int32) for r in voters]
-    own_labels = np.array([r.toxic for r in voters], np.int64)
-    sides = np.zeros((2, len(hashes)), np.int64)
-    for own, toxic in zip(terms, own_labels):
-        sides[toxic, own] += 1
-    strength = association(sides[1], sides[0], int(own_labels.sum()), int((1 - own_labels).sum())) if voters else np.zeros(len(hashes))
-    weights = np.log((1 + total) / documents) * (1 + np.maximum(strength - CHANCE, 0))
-    alone = float(np.log(1 + total)) ** 2
-    vectors = [(t, weigh(t, np.frombuffer(r.uses, np.int32), weights, r.single * alone).astype(np.float32)) for t, r in zip(terms, voters)]
-    index = BlockMaxIndex(vectors, len(hashes))
-    model = spark.sparkContext.broadcast((index, weights, strength, [(r.doc_id, r.toxic) for r in voters]))
+    model = docs.sparkSession.sparkContext.broadcast(learn(examples.where(F.length("terms") > 0).distinct().collect()))
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index, weights, strength, voters = model.value
-        own_labels = np.array([toxic for _, toxic in voters], float)
+        learned = model.value
+        own_labels = np.array([toxic for _, toxic in learned.voters], float)
         for batch in batches:
             scores, votes, evidence = [], [], []
             own, spelled, rows = text_terms(batch["text"])
-            at = places(own, known.value)
+            at = places(own, learned.terms)
             for found_at, uses in rows:
-                terms, shared_uses, single = split_shared(at[found_at], uses)
-                found = index.nearest(terms, weigh(terms, shared_uses, weights, single * alone), neighbours) if len(terms) and voters else []
+                terms, known_uses, rest = split_known(at[found_at], uses)
+                weights = weigh(terms, known_uses, learned.weights, rest * learned.unknown**2)
+                found = learned.index.nearest(terms, weights, neighbours) if len(terms) else []
                 scores.append(vote(found, own_labels))
-                votes.append([{"doc_id": voters[n][0], "similarity": s, "toxic": voters[n][1]} for s, n in found])
-                telling = [(-strength[t], spelled[n]) for t, n in zip(at[found_at], found_at) if t >= 0 and strength[t] >= min_association]
+                votes.append([{"doc_id": learned.voters[n][0], "similarity": s, "toxic": learned.voters[n][1]} for s, n in found])
+                telling = [
+                    (-learned.strength[t], spelled[n])
+                    for t, n in zip(at[found_at], found_at) if t >= 0 and learned.strength[t] >= min_association
+                ]
                 evidence.append([term.decode("utf-8", "replace") for _, term in sorted(telling)])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "neighbours": votes, "terms": evidence})
 

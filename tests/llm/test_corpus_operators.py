@@ -52,7 +52,7 @@ def test_words_cut_at_white_space_encode_like_the_whole_text():
     parts = [" ", "\n", "\t", "\r", "  ", "\x85", "casa", "é", "'s", "1", "."]
     for _ in range(3000):
         text = "".join(draw.choices(parts, k=draw.randint(0, 12)))
-        assert list(words.encode(text)) == known.encode_ordinary(text), repr(text)
+        assert np.frombuffer(words.encode(text), np.int32).tolist() == known.encode_ordinary(text), repr(text)
 
 
 def test_each_text_is_encoded_once(spark):
@@ -164,10 +164,11 @@ def test_block_max_search_equals_brute_force():
     chosen = np.random.default_rng(3)
     vectors = []
     for _ in range(300):
-        terms = np.sort(chosen.choice(40, 5, replace=False))
-        weights = chosen.random(5)
+        terms = np.flatnonzero(chosen.random(40) < np.where(np.arange(40) < 4, 0.6, 0.1))
+        weights = chosen.random(len(terms)) + 0.01
         vectors.append((terms, weights / np.linalg.norm(weights)))
     index = toxicity.BlockMaxIndex(vectors, 40, block=16)
+    assert index.frequent.shape[1] == 4
     dense = np.zeros((300, 40))
     for n, (terms, weights) in enumerate(vectors):
         dense[n, terms] = weights
