@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -27,8 +27,9 @@ SPLIT_PATTERN = (
 PIECE = regex.compile(SPLIT_PATTERN)
 #: White space before a space or line end: which of them joins the next word depends on both.
 WIDE_SPACE = regex.compile(r"\s[ \n]")
-#: Pieces and states kept at once in a worker; the tables start anew beyond them.
-KEPT_PIECES = 300_000
+#: Texts whose tokens a worker keeps.
+KEPT_PIECES = 500_000
+#: States kept at once in a worker; their table starts anew beyond them.
 KEPT_STATES = 300_000
 #: Tokens decoded per step of the streaming decoder.
 DECODE_STEP = 8192
@@ -55,8 +56,26 @@ class State(NamedTuple):
 
 START = State(b"", (), (0,))
 NEVER = 1 << 40
-#: Tokens that become final, and the number of the next state.
-Move = tuple[tuple[int, ...], int]
+
+
+class Node(dict):
+    """A state of the transducer with the steps found so far, by the next byte.
+
+    ``rest`` are the tokens of the pending bytes where the piece ends here.
+    """
+
+    __slots__ = ("state", "rest", "find")
+
+    def __init__(self, state: State, rest: tuple[int, ...], find: Callable[[State, int], list]):
+        self.state, self.rest, self.find = state, rest, find
+
+    def __missing__(self, byte: int) -> list:
+        known = self[byte] = self.find(self.state, byte)
+        return known
+
+
+#: Tokens that become final, and the next state.
+Move = tuple[tuple[int, ...], Node]
 
 
 class MergeTransducer:
@@ -83,15 +102,15 @@ class MergeTransducer:
         self.forget_states()
 
     def forget_states(self) -> None:
-        """Start the tables anew; state 0 is where every piece begins."""
-        self.states = [START]
-        self.numbers = {START: 0}
-        self.steps: dict[int, list] = {}
-
-    def number(self, state: State) -> int:
-        found = self.numbers.setdefault(state, len(self.states))
-        if found == len(self.states):
-            self.states.append(state)
+        """Start the tables anew with the state in which every piece begins."""
+        self.nodes: dict[State, Node] = {}
+        self.n_steps = 0
+        self.start = self.node(START)
+
+    def node(self, state: State) -> Node:
+        found = self.nodes.get(state)
+        if found is None:
+            found = self.nodes[state] = Node(state, self.tokens_to(len(state.pending), state.ends), self.step)
         return found
 
     def merge(self, piece: bytes, down_to: int = 1) -> list[bytes]:
@@ -146,19 +165,20 @@ class MergeTransducer:
             else:
                 j += 1
 
-    def step(self, at: int, byte: int) -> list:
+    def step(self, state: State, byte: int) -> list:
         """What the next byte does in a state.
 
         Gives the token that would take up all pending bytes (-1: none), the move
         if it may follow the last emitted token, and the move if it may not, which
         is found when it is first needed.
         """
-        text = self.states[at].pending + bytes((byte,))
+        self.n_steps += 1
+        text = state.pending + bytes((byte,))
         whole = self.ranks.get(text, -1)
-        return [whole, self.move(at, text, whole), None]
+        return [whole, self.move(state, text, whole), None]
 
-    def move(self, at: int, text: bytes, last: int) -> Move:
-        _, ends, open_ = self.states[at]
+    def move(self, state: State, text: bytes, last: int) -> Move:
+        _, ends, open_ = state
         still = []
         for i in open_:
             rest = text[i:]
@@ -180,8 +200,8 @@ class MergeTransducer:
             while i > final and needed[i - final - 1] < 0:
                 needed[i - final - 1] = ends[i - 1]
                 i -= len(tokens[ends[i - 1]])
-        state = State(text[final:], tuple(needed), tuple(i - final for i in still))
-        return self.tokens_to(final, ends), self.number(state)
+        after = State(text[final:], tuple(needed), tuple(i - final for i in still))
+        return self.tokens_to(final, ends), self.node(after)
 
     def tokens_to(self, end: int, ends: tuple[int, ...]) -> tuple[int, ...]:
         """The tokens from the first pending byte to a boundary."""
@@ -191,17 +211,16 @@ class MergeTransducer:
             end -= len(self.tokens[found[-1]])
         return tuple(reversed(found))
 
-    def stream(self, piece: Iterable[int]) -> Iterator[int]:
-        """Token ids of one piece, each yielded once it is final."""
-        at, before, pairs = 0, -1, self.pairs
+    def encode(self, piece: bytes) -> list[int]:
+        """Token ids of one piece, each emitted once it is final; a piece that is a token stays whole."""
+        whole = self.ranks.get(piece)
+        if whole is not None:
+            return [whole]
+        if self.n_steps >= self.kept_states:
+            self.forget_states()
+        at, before, pairs, found = self.start, -1, self.pairs, []
         for byte in piece:
-            known = self.steps.get(at << 8 | byte)
-            if known is None:
-                if len(self.steps) >= self.kept_states:
-                    state = self.states[at]
-                    self.forget_states()
-                    at = self.number(state)
-                known = self.steps[at << 8 | byte] = self.step(at, byte)
+            known = at[byte]
             whole, allowed, refused = known
             if whole < 0 or before < 0:
                 emitted, at = allowed
@@ -209,65 +228,76 @@ class MergeTransducer:
                 fits = pairs.get((before, whole))
                 if fits is None:
                     fits = self.side_by_side(before, whole)
-                if not fits and refused is None:
-                    text = self.states[at].pending + bytes((byte,))
-                    refused = known[2] = self.move(at, text, -1)
-                emitted, at = allowed if fits else refused
+                if fits:
+                    emitted, at = allowed
+                else:
+                    if refused is None:
+                        refused = known[2] = self.move(at.state, at.state.pending + bytes((byte,)), -1)
+                    emitted, at = refused
             if emitted:
-                yield from emitted
+                found += emitted
                 before = emitted[-1]
-        rest = self.states[at]
-        yield from self.tokens_to(len(rest.pending), rest.ends)
-
-    def encode(self, piece: bytes) -> tuple[int, ...]:
-        """Token ids of one piece; a piece that is a token stays whole."""
-        whole = self.ranks.get(piece)
-        return (whole,) if whole is not None else tuple(self.stream(piece))
+        found += at.rest
+        return found
 
 
 class PieceTable(dict):
-    """Token ids of the text pieces met so far, up to ``kept`` of them."""
+    """Token ids of the texts met lately, packed as 32-bit numbers.
+
+    When ``kept`` texts are held, those not met since the last time go.
+    """
 
     def __init__(self, transducer: MergeTransducer, kept: int = KEPT_PIECES):
         super().__init__()
         self.transducer, self.kept = transducer, kept
+        self.older: dict[str, bytes] = {}
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        return self.keep(piece, self.transducer.encode(piece.encode()))
-
-    def keep(self, text: str, ids: tuple[int, ...]) -> tuple[int, ...]:
+    def __missing__(self, text: str) -> bytes:
+        ids = self.older.get(text)
+        if ids is None:
+            ids = self.packed(text)
         if len(text) <= 64:
-            if len(self) >= self.kept:
+            if len(self) >= self.kept // 2:
+                self.older = dict(self)
                 self.clear()
             self[text] = ids
         return ids
 
+    def packed(self, piece: str) -> bytes:
+        return array("i", self.transducer.encode(piece.encode())).tobytes()
+
 
 class SpacedWords(PieceTable):
     """Token ids of a word with the space or line end before it.
 
     No piece reaches from one word over white space into the next, so a text can
     be cut before each single space or line end and the parts encoded by
-    themselves.  Words after a space are kept without it.
+    themselves.  Words after a space are kept without it, also those found as
+    pieces of a longer word; other pieces have a table of their own.
     """
 
-    def __init__(self, transducer: MergeTransducer):
-        super().__init__(transducer)
-        self.pieces = PieceTable(transducer)
+    def __init__(self, transducer: MergeTransducer, kept: int = KEPT_PIECES):
+        super().__init__(transducer, kept)
+        self.pieces = PieceTable(transducer, kept // 8)
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def packed(self, word: str) -> bytes:
+        if word.isalpha():
+            return super().packed(f" {word}")
         text = word if word.startswith("\n") else f" {word}"
-        return self.keep(word, tuple(self.split(text)))
+        pieces = PIECE.findall(text)
+        return super().packed(text) if len(pieces) == 1 else self.join(pieces)
 
-    def split(self, text: str) -> Iterator[int]:
-        return chain.from_iterable(map(self.pieces.__getitem__, PIECE.findall(text)))
+    def join(self, pieces: list[str]) -> bytes:
+        return b"".join([
+            self[p[1:]] if p[0] == " " and not p[1:2].isspace() and len(p) > 1 else self.pieces[p] for p in pieces
+        ])
 
-    def encode(self, text: str) -> Iterator[int]:
+    def encode(self, text: str) -> bytes:
         """Token ids of a whole text."""
         if WIDE_SPACE.search(text):
-            return self.split(text)
+            return self.join(PIECE.findall(text))
         first, *words = text.replace("\n", " \n").split(" ")
-        return chain(self.split(first), chain.from_iterable(map(self.__getitem__, words)))
+        return self.join(PIECE.findall(first)) + b"".join(map(self.__getitem__, words))
 
 
 #: First byte of a multi-byte character: its length and the range of its second byte.
@@ -328,11 +358,9 @@ class Codec:
         self.words = SpacedWords(self.transducer)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        ids, offsets = array("i"), [0]
-        for text in texts:
-            ids.extend(self.words.encode(text.as_py() or ""))
-            offsets.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+        ids = [self.words.encode(text or "") for text in texts.to_pylist()]
+        offsets = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
     def decode(self, lists: pa.Array) -> pa.Array:
         tokens, ids = self.transducer.tokens, lists.values.to_numpy()
