@@ -9,13 +9,14 @@ which gives a score and its evidence.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -36,39 +37,21 @@ PRIOR = 0.5
 BLOCK = 64
 #: Share of the examples from which on a term is frequent.
 FREQUENT = 0.3
-#: Beginnings of words that count as terms, in bytes: word families share them.
-STEMS = (4, 5, 6)
 
 EXAMPLES = "doc_id long, toxic int, terms binary, uses binary"
 SCORES = "doc_id long, score double, neighbours array<struct<doc_id:long,similarity:double,toxic:int>>, terms array<string>"
 
 
 def text_terms(texts: Iterable[str | None]) -> tuple[np.ndarray, list[bytes], list[tuple[np.ndarray, np.ndarray]]]:
-    """Words of texts and their beginnings.
-
-    Returns the hashes of all terms, ascending, their spelling, and for every text the
-    places of its terms among them with the number of uses.
-    """
+    """Hashes of all words in some texts and their spelling, and for every text the
+    places of its words among them with the number of uses."""
     number: defaultdict[bytes, int] = defaultdict(count().__next__)
-    found = [np.array([number[w] for w in words((text or "").lower())], np.int64) for text in texts]
-    known = list(number)
-    spelled = list(known)
-    size = np.array([len(w) for w in known], np.int64)
-    for stem in STEMS:
-        spelled += [w[:stem] + b"*" for w in known if len(w) > stem]
-    hashes, first, place = np.unique(word_hashes(spelled), return_index=True, return_inverse=True)
-    terms, end = np.full((len(known), 1 + len(STEMS)), -1), len(known)
-    terms[:, 0] = place[:end]
-    for column, stem in enumerate(STEMS, 1):
-        longer = np.flatnonzero(size > stem)
-        terms[longer, column] = place[end : end + len(longer)]
-        end += len(longer)
     rows = []
-    for own in found:
-        at, uses = np.unique(terms[own], return_counts=True)
-        none = int(len(at) > 0 and at[0] < 0)
-        rows.append((at[none:], uses[none:]))
-    return hashes, [spelled[n] for n in first], rows
+    for text in texts:
+        uses = Counter(words((text or "").lower()))
+        at = np.fromiter(map(number.__getitem__, uses), np.int64, len(uses))
+        rows.append((at, np.fromiter(uses.values(), np.int64, len(uses))))
+    return word_hashes(list(number)), list(number), rows
 
 
 def places(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -140,8 +123,8 @@ class BlockMaxIndex:
             free[rare] += 1
         self.greatest = self.frequent.reshape(blocks, block, len(frequent)).max(axis=1)
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, int]]:
-        """Up to ``k`` examples that share a term: similarity and number, the best first."""
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Similarities and numbers of up to ``k`` examples that share a term, the best first."""
         column = self.column[terms]
         often = np.zeros(self.frequent.shape[1], np.float32)
         often[column[column >= 0]] = weights[column >= 0]
@@ -155,24 +138,31 @@ class BlockMaxIndex:
             best = np.argpartition(-scores[: len(self.order)], k)[:k]
             least = float((scores[best] + self.frequent[best] @ often).min())
         near = np.flatnonzero((bounds > 0) & (bounds >= least - 1e-6))
-        full = scores[near] + self.frequent[near] @ often
-        kept = full > 0
-        found = zip(np.round(full[kept], 6).tolist(), self.order[near[kept]].tolist())
-        return sorted(found, key=lambda x: (-x[0], x[1]))[:k]
+        full = np.round(scores[near] + self.frequent[near] @ often, 6)
+        if len(full) > k:
+            chosen = full >= np.partition(full, len(full) - k)[len(full) - k]
+            near, full = near[chosen], full[chosen]
+        numbers = self.order[near]
+        best = np.lexsort((numbers, -full))[:k]
+        best = best[full[best] > 0]
+        return full[best], numbers[best]
+
+
+def vote(similarity: np.ndarray, labels: np.ndarray, prior: float = PRIOR) -> float:
+    """Average of the labels found, weighted by similarity, with a clean vote mixed in."""
+    return float(similarity @ labels / (similarity.sum() + prior))
 
 
-def vote(found: list[tuple[float, int]], labels: np.ndarray, prior: float = PRIOR) -> float:
-    """Average label of the examples found, weighted by similarity, with a clean vote mixed in."""
-    similarity = np.array([s for s, _ in found])
-    own = labels[[n for _, n in found]] if found else np.zeros(0)
-    return float(similarity @ own / (similarity.sum() + prior))
+def lists(values: pa.Array, sizes: Iterable[int]) -> pa.ListArray:
+    """Consecutive values as lists of the given sizes."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), values)
 
 
 class Learned(NamedTuple):
     """What the labelled examples teach: terms (hashes, ascending) and an index of the examples.
 
     ``strength`` is each term's association with the labels, ``unknown`` the weight of
-    terms that no example has, and ``voters`` are the examples' ids and labels.
+    terms that no example has, and ``doc_ids`` and ``labels`` are those of the examples.
     """
 
     terms: np.ndarray
@@ -180,7 +170,8 @@ class Learned(NamedTuple):
     strength: np.ndarray
     unknown: float
     index: BlockMaxIndex
-    voters: list[tuple[int, int]]
+    doc_ids: np.ndarray
+    labels: np.ndarray
 
 
 def learn(examples: list[Row]) -> Learned:
@@ -196,7 +187,9 @@ def learn(examples: list[Row]) -> Learned:
     unknown = float(np.log(1 + len(examples)))
     weights = (unknown - np.log(sides[0] + sides[1])) * (1 + np.maximum(strength - CHANCE, 0))
     vectors = [(t, weigh(t, np.frombuffer(r.uses, np.int32), weights).astype(np.float32)) for t, r in zip(rows, examples)]
-    return Learned(terms, weights, strength, unknown, BlockMaxIndex(vectors, len(terms)), [(r.doc_id, r.toxic) for r in examples])
+    index = BlockMaxIndex(vectors, len(terms))
+    doc_ids, labels = (np.array([r[c] for r in examples], np.int64) for c in ("doc_id", "toxic"))
+    return Learned(terms, weights, strength, unknown, index, doc_ids, labels)
 
 
 def score_toxicity(
@@ -233,27 +226,31 @@ def score_toxicity(
     examples = texts.join(F.broadcast(sample), "doc_id").mapInPandas(pack, EXAMPLES)
     model = docs.sparkSession.sparkContext.broadcast(learn(examples.where(F.length("terms") > 0).distinct().collect()))
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = model.value
-        own_labels = np.array([toxic for _, toxic in learned.voters], float)
         for batch in batches:
-            scores, votes, evidence = [], [], []
-            own, spelled, rows = text_terms(batch["text"])
-            at = places(own, learned.terms)
-            for found_at, uses in rows:
-                terms, known_uses, rest = split_known(at[found_at], uses)
+            own, spelled, rows = text_terms(batch["text"].to_pylist())
+            at, found, evidence = places(own, learned.terms), [], []
+            for numbers, uses in rows:
+                terms, known_uses, rest = split_known(at[numbers], uses)
                 weights = weigh(terms, known_uses, learned.weights, rest * learned.unknown**2)
-                found = learned.index.nearest(terms, weights, neighbours) if len(terms) else []
-                scores.append(vote(found, own_labels))
-                votes.append([{"doc_id": learned.voters[n][0], "similarity": s, "toxic": learned.voters[n][1]} for s, n in found])
-                telling = [
-                    (-learned.strength[t], spelled[n])
-                    for t, n in zip(at[found_at], found_at) if t >= 0 and learned.strength[t] >= min_association
-                ]
-                evidence.append([term.decode("utf-8", "replace") for _, term in sorted(telling)])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "neighbours": votes, "terms": evidence})
-
-    return texts.mapInPandas(judge, SCORES)
+                found.append(learned.index.nearest(terms, weights, neighbours))
+                strength = np.where(at[numbers] >= 0, learned.strength[at[numbers]], 0) if len(terms) else np.zeros(0)
+                telling = np.flatnonzero(strength >= min_association)
+                words_found = sorted((-strength[n], spelled[numbers[n]]) for n in telling)
+                evidence.append([word.decode("utf-8", "replace") for _, word in words_found])
+            similarity = np.concatenate([s for s, _ in found])
+            voters = np.concatenate([n for _, n in found])
+            votes = pa.StructArray.from_arrays([
+                pa.array(learned.doc_ids[voters], pa.int64()), pa.array(similarity, pa.float64()), pa.array(learned.labels[voters], pa.int32()),
+            ], ["doc_id", "similarity", "toxic"])
+            scores = [vote(s, learned.labels[n]) for s, n in found]
+            yield pa.RecordBatch.from_arrays([
+                batch["doc_id"].cast(pa.int64()), pa.array(scores, pa.float64()), lists(votes, (len(n) for _, n in found)),
+                pa.array(evidence, pa.list_(pa.string())),
+            ], ["doc_id", "score", "neighbours", "terms"])
+
+    return texts.mapInArrow(judge, SCORES)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:

@@ -174,7 +174,7 @@ def test_block_max_search_equals_brute_force():
         dense[n, terms] = weights
     for terms, weights in vectors[:40]:
         scores = dense[:, terms] @ weights
-        found = [s for s, _ in index.nearest(terms, weights, 7)]
+        found, _ = index.nearest(terms, weights, 7)
         assert np.allclose(found, np.sort(scores)[::-1][:7], atol=1e-5)
 
 
