@@ -8,12 +8,14 @@ are reduced to counts and digests here; the operators return them in full.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm import (
-    bpe, decontamination, line_dedup, near_dedup, substring_dedup, toxicity, url_rules, vector_search,
+    bpe, decontamination, line_dedup, near_dedup, periodic_runs, secret_scan, substring_dedup, toxicity, url_rules,
+    vector_search, whitening,
 )
 
 TOXIC_FROM = 0.3
@@ -102,3 +104,65 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_dedup.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one with most periods, and digests.
+
+    Of runs with as many periods the first counts, then the one with the smaller period.
+    """
+
+    def more_periods(a: Column, b: Column) -> Column:
+        longer = b["length"] * a["period"] - a["length"] * b["period"]
+        return F.coalesce(*(F.nullif(F.signum(x), F.lit(0.0)) for x in (longer, a["start"] - b["start"])), F.signum(a["period"] - b["period"])).cast("int")
+
+    runs = periodic_runs.collapse_runs(docs)
+    top = F.get(F.array_sort("runs", more_periods), F.lit(0))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return runs.withColumn("top", top).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start", "top.length", "top.period",
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the 16 directions of greatest variance, each scaled to variance 1."""
+    vectors = table(spark, data_dir, "embeddings").where(vector_search.usable(F.col("embedding")))
+    return whitening.whiten(vectors.select("vec_id", whitening.whole_numbers(F.col("embedding"), 64, 1_000_000).alias("numbers")))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of the credentials in every document.
+
+    ``spans`` repeats as ``live`` the secret parts that a single source has, also those
+    that no pattern names.
+    """
+    found = secret_scan.find_secrets(table(spark, data_dir, "documents"))
+    named = [kind for kind, _, _ in secret_scan.PATTERNS]
+    kinds = F.array(*map(F.lit, [*named, "live"]))
+
+    def places(start: str, kind: Column | None, chosen: Callable[[Column], Column]) -> Column:
+        def place(s: Column) -> Column:
+            own = s["kind"] if kind is None else kind
+            return F.struct(s[start].alias("start"), F.array_position(kinds, own).alias("order"), s["end"].alias("end"), own.alias("kind"))
+
+        return F.transform(F.filter("secrets", chosen), place)
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = places("start", None, lambda s: s["kind"].isin(named))
+    live = F.array_distinct(places("secret_start", F.lit("live"), lambda s: s["live"]))
+    return found.select(
+        "doc_id",
+        *map(number, named),
+        F.sha2(joined(base), 256).alias("base_sha256"),
+        joined(F.concat(base, live)).alias("spans"),
+    )
