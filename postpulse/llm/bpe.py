@@ -28,9 +28,9 @@ PIECE = regex.compile(SPLIT_PATTERN)
 #: White space before a space or line end: which of them joins the next word depends on both.
 WIDE_SPACE = regex.compile(r"\s[ \n]")
 #: Texts whose tokens a worker keeps.
-KEPT_PIECES = 500_000
+KEPT_PIECES = 800_000
 #: States kept at once in a worker; their table starts anew beyond them.
-KEPT_STATES = 300_000
+KEPT_STATES = 400_000
 #: Tokens decoded per step of the streaming decoder.
 DECODE_STEP = 8192
 
@@ -358,9 +358,11 @@ class Codec:
         self.words = SpacedWords(self.transducer)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        ids = [self.words.encode(text or "") for text in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, ids)]) // 4
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        ids, offsets = bytearray(), [0]
+        for text in texts:
+            ids += self.words.encode(text.as_py() or "")
+            offsets.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
     def decode(self, lists: pa.Array) -> pa.Array:
         tokens, ids = self.transducer.tokens, lists.values.to_numpy()
