@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.event_time import event_time
@@ -72,13 +72,11 @@ def word_tokens(
     )
 
 
-def mention_tokens(posts: DataFrame) -> DataFrame:
-    """Mentions (``@`` tokens of at least two units), folded: ``mention``."""
-    return (
-        explode_tokens(posts)
-        .where(is_mention(F.col("token")))
-        .select(fold(F.col("token")).alias("mention"))
-    )
+def mention_tokens(posts: DataFrame, keep: Iterable[str | Column] = ()) -> DataFrame:
+    """Mentions (``@`` tokens of at least two units), folded: ``keep`` columns plus ``mention``."""
+    keep = list(keep)
+    tokens = explode_tokens(posts, keep=keep).where(is_mention(F.col("token")))
+    return tokens.select(*tokens.columns[: len(keep)], fold(F.col("token")).alias("mention"))
 
 
 def with_event_time(posts: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from postpulse.operators.counts import by_date_then_frequency, by_frequency
 from postpulse.plans.workspace import new_folder
 from postpulse.sources.feed import good_records, list_feed_files, read_feed, with_record_status
 from postpulse.sources.window_export import export_rows, read_export_lines
-from postpulse.streaming import change_log, console, dedup, export, ingest, leaderboards
-from postpulse.streaming.runner import run_to_end, stop_after
+from postpulse.streaming import alerts, bursts, change_log, console, dedup, export, ingest, leaderboards
+from postpulse.streaming.runner import read_parquet_or_empty, run_to_end, stop_after
 
 #: The export keeps only open windows; more state partitions cost time at every trigger.
 EXPORT_STATE_PARTITIONS = 2
@@ -244,3 +244,25 @@ def console_leaderboard(
         run_to_end(q)
     return console.read_last_shown(spark, snapshots)
 
+
+
+def _appended(start, schema: str, spark: SparkSession, feed_folder: str, restart_after: tuple[int, ...]) -> DataFrame:
+    """Run a stream that appends to a table over the folder, stopping and restarting it on the way."""
+    table, checkpoint = new_folder(spark, "appended"), new_folder(spark, "appended_checkpoint")
+    for triggers in (*restart_after, None):
+        query = start(spark, feed_folder, table, checkpoint, available_now=True, state_partitions=EXPORT_STATE_PARTITIONS)
+        run_to_end(query) if triggers is None else stop_after(query, triggers)
+    return read_parquet_or_empty(spark, table, schema)
+
+
+def hashtag_spike_alerts(spark: SparkSession, feed_folder: str, restart_after: tuple[int, ...] = ()) -> DataFrame:
+    """Clock hours in which a hashtag was used far more than in the day before, one file per trigger.
+
+    The stream stops once for each number in ``restart_after``, after so many triggers.
+    """
+    return _appended(alerts.start_spike_alerts, alerts.ALERTS, spark, feed_folder, restart_after)
+
+
+def outlet_posting_bursts(spark: SparkSession, feed_folder: str, restart_after: tuple[int, ...] = ()) -> DataFrame:
+    """Bursts of posts by one outlet, one file per trigger; restarts as for the alerts."""
+    return _appended(bursts.start_posting_bursts, bursts.BURSTS, spark, feed_folder, restart_after)

@@ -7,8 +7,9 @@ ones with a side output (a quarantine or an export folder) write it first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from postpulse.operators import associations, counts, quality, ranking, rollups, sketches, tokens, trends, windows
+from postpulse.operators import associations, counts, influence, quality, ranking, rollups, sketches, tokens, trends, windows
 from postpulse.plans.workspace import new_folder
 from postpulse.sources.posts import read_posts
 from postpulse.sources.window_export import export_rows, read_export_lines, write_export
@@ -207,3 +208,8 @@ def related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that set each posting date apart from the others."""
     return associations.daily_keywords(posts(spark, data_dir))
+
+
+def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts by influence: being mentioned by influential accounts counts for more."""
+    return influence.account_influence(posts(spark, data_dir)).orderBy(F.desc("score"), "account")
