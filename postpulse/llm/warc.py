@@ -83,8 +83,9 @@ def body_text(response: Response) -> str | None:
         return None
     charset = CHARSET.search(kind)
     try:
-        return body.decode(charset[1] if charset else "utf-8", "replace")
-    except LookupError:
+        text = body.decode(charset[1] if charset else "utf-8", "replace")
+        return text.encode("utf-8", "replace").decode()
+    except (LookupError, UnicodeError):  # an unknown charset, or one that can't replace broken bytes
         return body.decode("utf-8", "replace")
 
 
