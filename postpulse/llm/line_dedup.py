@@ -13,15 +13,12 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.staging import stage
 
-#: Documents that must share a template before its lines count as boilerplate.
+#: Different texts that must share a template before its lines count as boilerplate.
 MIN_DOCUMENTS = 10
 #: Leading tokens that lines of one leaf share.
 DEPTH = 3
 #: Share of a template's tokens after the leading ones that must be fixed.
 MIN_FIXED = 0.5
-#: Two documents with the same recurring lines, each beyond this share of its characters,
-#: have three quarters of their union in common: they are copies.
-COPIED = 6 / 7
 
 FIELD = "<*>"
 DOC = ["doc_id", "text_hash"]
@@ -32,38 +29,33 @@ def tokens(line: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.regexp_replace(line, r"[0-9]+", "0"), r"\s+", " ")), " ")
 
 
-def printed(text: str) -> Column:
-    """Number of characters other than spaces and line breaks."""
-    return F.length(F.translate(text, " \t\r\n", ""))
-
-
 def with_hash(docs: DataFrame) -> DataFrame:
     return docs.withColumn("text_hash", F.xxhash64("text"))
 
 
 def template_lines(docs: DataFrame, depth: int) -> DataFrame:
-    """Every line with words: its document, place, share of the text, tokens and leaf."""
-    lines = docs.select(*DOC, printed("text").alias("size"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    """Every line with words: its document, place, tokens and leaf."""
+    lines = docs.select(*DOC, F.posexplode(F.split("text", "\n")).alias("at", "line"))
     worded = lines.where(F.col("line").rlike(r"\S"))
-    worded = worded.select(*DOC, "at", (printed("line") / F.col("size")).alias("share"), tokens(F.col("line")).alias("tokens"))
+    worded = worded.select(*DOC, "at", tokens(F.col("line")).alias("tokens"))
     return worded.withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)))
 
 
 def recurring(rows: DataFrame, keys: list[str], min_documents: int) -> DataFrame:
-    """The keys that occur in enough documents, with their number."""
-    counts = rows.select(*keys, *DOC).distinct().groupBy(*keys).agg(F.count("*").alias("documents"))
+    """The keys that occur in enough different texts, with their number."""
+    counts = rows.select(*keys, "text_hash").distinct().groupBy(*keys).agg(F.count("*").alias("documents"))
     return counts.where(F.col("documents") >= min_documents)
 
 
 def boilerplate_lines(docs: DataFrame, min_documents: int, depth: int, min_fixed: float) -> DataFrame:
-    """Every line whose template recurs: ``doc_id, text_hash, at, share, template``."""
+    """Every line whose template recurs: ``doc_id, text_hash, at``."""
     lines = template_lines(docs, depth)
     leaves = stage(recurring(lines, ["leaf"], min_documents).select("leaf"), "line-leaves")
     found = stage(
         lines.join(leaves, "leaf").withColumn("line", F.xxhash64("tokens")), "line-candidates"
     )
 
-    distinct = found.select("leaf", "line", *DOC, "tokens").dropDuplicates(["leaf", "line", *DOC])
+    distinct = found.select("leaf", "line", "text_hash", "tokens").dropDuplicates(["leaf", "line", "text_hash"])
     distinct = distinct.groupBy("leaf", "line").agg(F.count("*").alias("documents"), F.first("tokens").alias("tokens"))
     fields = distinct.select("leaf", "line", "documents", F.posexplode("tokens").alias("place", "token"))
     place = ["leaf", "place", "token"]
@@ -80,21 +72,9 @@ def boilerplate_lines(docs: DataFrame, min_documents: int, depth: int, min_fixed
         .where(F.col("fixed") >= min_fixed)
         .select("leaf", "line", F.xxhash64("leaf", "template").alias("template"))
     )
-    placed = found.select("leaf", "line", *DOC, "at", "share").join(parsed, ["leaf", "line"])
-    placed = stage(placed.select(*DOC, "at", "share", "template"), "line-templates")
-    return placed.join(recurring(placed, ["template"], min_documents).select("template"), "template").select(*DOC, "at", "share", "template")
-
-
-def without_copies(dropped: DataFrame) -> DataFrame:
-    """The documents of ``dropped`` that aren't copies of each other.
-
-    Copies consist of recurring lines almost wholly and agree in the lowest and the
-    highest template hash.
-    """
-    ends = ["lowest", "highest"]
-    copied = dropped.where(F.col("share") >= COPIED).groupBy(*ends).agg(F.count("*").alias("n")).where("n > 1")
-    copied = copied.select(*ends, F.lit(True).alias("copied"))
-    return dropped.join(copied, ends, "left").where(F.col("copied").isNull() | (F.col("share") < COPIED))
+    placed = found.select("leaf", "line", *DOC, "at").join(parsed, ["leaf", "line"])
+    placed = stage(placed.select(*DOC, "at", "template"), "line-templates")
+    return placed.join(recurring(placed, ["template"], min_documents).select("template"), "template").select(*DOC, "at")
 
 
 def drop_recurring_lines(
@@ -106,21 +86,15 @@ def drop_recurring_lines(
     """Remove boilerplate lines from the texts of ``docs``.
 
     Returns every row of ``docs`` with all its columns; ``text`` has lost the lines
-    whose template occurs in ``min_documents`` documents.  A last column
-    ``lines_dropped`` counts them.  Rows with the same ``doc_id`` and text are one
-    document.  Copies of whole documents, whose lines recur for that reason, stay whole,
-    for a later removal of copies.  Null texts stay null, and lines without words stay.
+    whose template occurs in ``min_documents`` different texts.  A last column
+    ``lines_dropped`` counts them, unless ``docs`` has a column of that name.  Equal texts count
+    once, so the lines of a page that was only copied as a whole stay, for a later removal
+    of copies.  Null texts stay null, and lines without words stay.
     """
     rows = with_hash(docs.select("doc_id", "text"))
     dropped = boilerplate_lines(rows, min_documents, depth, min_fixed)
-    dropped = dropped.groupBy(*DOC).agg(
-        F.collect_set("at").alias("_dropped"),
-        (F.avg("share") * F.size(F.collect_set("at"))).alias("share"),
-        F.min("template").alias("lowest"), F.max("template").alias("highest"),
-    )
-    dropped = without_copies(stage(dropped, "line-documents")).select(
-        F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), "_dropped"
-    )
+    dropped = dropped.groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"))
+    dropped = dropped.agg(F.collect_set("at").alias("_dropped"))
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash"))
     lines = F.split("text", "\n")
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_dropped", i)), "\n")
@@ -129,4 +103,4 @@ def drop_recurring_lines(
     others = [F.col(c) for c in docs.columns if c != "text"]
     text = F.when(boilerplate, kept).otherwise(F.col("text")).alias("text")
     count = F.when(boilerplate, F.size("_dropped")).otherwise(0).alias("lines_dropped")
-    return joined.select(*others, text, count)
+    return joined.select(*others, text, *([] if "lines_dropped" in docs.columns else [count]))

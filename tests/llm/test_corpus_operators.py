@@ -125,10 +125,41 @@ def test_short_pages_lose_their_boilerplate(spark):
     assert {r.doc_id: r.text for r in rows} == {n: prose(600 + n, 12) for n in range(12)}
 
 
-def test_near_copies_keep_their_shared_lines(spark):
-    shared = "\n".join(prose(700 + n, 20) for n in range(10))
-    texts = [f"{shared}\n{prose(720 + n, 12)}" for n in range(12)]
-    assert {r.lines_dropped for r in line_dedup.drop_recurring_lines(documents(spark, texts)).collect()} == {0}
+def test_pages_that_are_mostly_boilerplate_lose_it(spark):
+    shared = "\n".join(prose(700 + n, 9) for n in range(10))
+    texts = [f"{shared}\n{prose(720 + n, 8)}" for n in range(12)]
+    rows = line_dedup.drop_recurring_lines(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.text, r.lines_dropped) for r in rows} == {n: (prose(720 + n, 8), 10) for n in range(12)}
+
+
+def test_equal_texts_count_once_and_other_columns_stay(spark):
+    footer = prose(740, 9)
+    texts = [f"{prose(750 + n // 2, 20)}\n{footer}" for n in range(22)] + [prose(770, 12)] * 15
+    docs = documents(spark, texts).withColumn("lines_dropped", F.lit("own"))
+    rows = line_dedup.drop_recurring_lines(docs).collect()
+    assert {r.doc_id: r.text for r in rows} == {n: t.removesuffix(f"\n{footer}") for n, t in enumerate(texts)}
+    assert {r.lines_dropped for r in rows} == {"own"}
+
+
+def recurring_words(texts, least=10):
+    """Texts without the lines that ``least`` different texts have word for word."""
+    owners = {}
+    for text in set(texts):
+        for line in set(text.split("\n")):
+            owners.setdefault(line, set()).add(text)
+    return ["\n".join(x for x in t.split("\n") if len(owners[x]) < least) for t in texts]
+
+
+def test_equal_lines_go_as_by_brute_force(spark):
+    draw = random.Random(9)
+    known = [prose(780 + n, 8) for n in range(8)]
+    texts = [
+        "\n".join(draw.choice(known[: draw.randint(1, 8)]) if draw.random() < 0.5 else prose(1000 + 40 * n + k, 8) for k in range(6))
+        for n in range(40)
+    ]
+    texts += texts[:5]
+    rows = {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(documents(spark, texts)).collect()}
+    assert [rows[n] for n in range(len(texts))] == recurring_words(texts)
 
 
 def test_different_short_lines_with_one_beginning_stay(spark):
@@ -225,3 +256,12 @@ def test_derived_records_refer_to_their_response(spark):
     assert bytes(records["urn:a", "conversion"].content) == b"T & U\nOnetwo\nthree x"
     assert b"WARC-Refers-To: <urn:a>\r\n" in records["urn:a", "metadata"].record
     assert b"outlink: /x\r\n" in records["urn:a", "metadata"].content
+
+
+def test_odd_charsets_and_broken_bytes_do_not_stop_the_conversion(spark):
+    head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset={}\r\n\r\n"
+    bodies = [("undefined", b"<p>one"), ("idna", b"<p>two\xff.."), ("unicode_escape", b"<p>\\ud800 three"), ("utf-8", b"<p>\xff four"), ("hex", b"<p>five")]
+    rows = [(f"urn:{n}", None, None, bytearray(head.format(c).encode() + b)) for n, (c, b) in enumerate(bodies)]
+    found = warc.derived_records(spark.createDataFrame(rows, "record_id string, target_uri string, warc_date string, block binary"))
+    kinds = [(r.refers_to, r.warc_type) for r in found.collect()]
+    assert sorted(kinds) == [(f"urn:{n}", kind) for n in range(5) for kind in ("conversion", "metadata")]
