@@ -28,9 +28,9 @@ PIECE = regex.compile(SPLIT_PATTERN)
 #: White space before a space or line end: which of them joins the next word depends on both.
 WIDE_SPACE = regex.compile(r"\s[ \n]")
 #: Texts whose tokens a worker keeps.
-KEPT_PIECES = 800_000
+KEPT_PIECES = 500_000
 #: States kept at once in a worker; their table starts anew beyond them.
-KEPT_STATES = 400_000
+KEPT_STATES = 300_000
 #: Tokens decoded per step of the streaming decoder.
 DECODE_STEP = 8192
 
@@ -61,21 +61,32 @@ NEVER = 1 << 40
 class Node(dict):
     """A state of the transducer with the steps found so far, by the next byte.
 
-    ``rest`` are the tokens of the pending bytes where the piece ends here.
+    A step is the token that would take up all pending bytes (-1: none), the tokens
+    that become final and the next node.  ``refused`` has the steps for which that token
+    may not follow the last emitted one.  ``rest`` are the tokens of the pending bytes
+    where the piece ends here.
     """
 
-    __slots__ = ("state", "rest", "find")
+    __slots__ = ("state", "rest", "refused", "find")
 
-    def __init__(self, state: State, rest: tuple[int, ...], find: Callable[[State, int], list]):
-        self.state, self.rest, self.find = state, rest, find
+    def __init__(self, state: State, rest: tuple[int, ...], find: Callable[[State, int, bool], Step]):
+        self.state, self.rest, self.refused, self.find = state, rest, None, find
 
-    def __missing__(self, byte: int) -> list:
-        known = self[byte] = self.find(self.state, byte)
+    def __missing__(self, byte: int) -> Step:
+        known = self[byte] = self.find(self.state, byte, True)
         return known
 
+    def without_whole(self, byte: int) -> Step:
+        """The step in which the pending bytes don't become one token."""
+        if self.refused is None:
+            self.refused = {}
+        known = self.refused.get(byte)
+        if known is None:
+            known = self.refused[byte] = self.find(self.state, byte, False)
+        return known
 
-#: Tokens that become final, and the next state.
-Move = tuple[tuple[int, ...], Node]
+
+Step = tuple[int, tuple[int, ...], Node]
 
 
 class MergeTransducer:
@@ -165,20 +176,12 @@ class MergeTransducer:
             else:
                 j += 1
 
-    def step(self, state: State, byte: int) -> list:
-        """What the next byte does in a state.
-
-        Gives the token that would take up all pending bytes (-1: none), the move
-        if it may follow the last emitted token, and the move if it may not, which
-        is found when it is first needed.
-        """
+    def step(self, state: State, byte: int, allowed: bool) -> Step:
+        """What the next byte does in a state; ``allowed`` if all pending bytes may become one token."""
         self.n_steps += 1
-        text = state.pending + bytes((byte,))
-        whole = self.ranks.get(text, -1)
-        return [whole, self.move(state, text, whole), None]
-
-    def move(self, state: State, text: bytes, last: int) -> Move:
-        _, ends, open_ = state
+        pending, ends, open_ = state
+        text = pending + bytes((byte,))
+        whole = last = self.ranks.get(text, -1) if allowed else -1
         still = []
         for i in open_:
             rest = text[i:]
@@ -201,7 +204,7 @@ class MergeTransducer:
                 needed[i - final - 1] = ends[i - 1]
                 i -= len(tokens[ends[i - 1]])
         after = State(text[final:], tuple(needed), tuple(i - final for i in still))
-        return self.tokens_to(final, ends), self.node(after)
+        return whole, self.tokens_to(final, ends), self.node(after)
 
     def tokens_to(self, end: int, ends: tuple[int, ...]) -> tuple[int, ...]:
         """The tokens from the first pending byte to a boundary."""
@@ -220,20 +223,14 @@ class MergeTransducer:
             self.forget_states()
         at, before, pairs, found = self.start, -1, self.pairs, []
         for byte in piece:
-            known = at[byte]
-            whole, allowed, refused = known
-            if whole < 0 or before < 0:
-                emitted, at = allowed
-            else:
+            whole, emitted, after = at[byte]
+            if whole >= 0 <= before:
                 fits = pairs.get((before, whole))
                 if fits is None:
                     fits = self.side_by_side(before, whole)
-                if fits:
-                    emitted, at = allowed
-                else:
-                    if refused is None:
-                        refused = known[2] = self.move(at.state, at.state.pending + bytes((byte,)), -1)
-                    emitted, at = refused
+                if not fits:
+                    _, emitted, after = at.without_whole(byte)
+            at = after
             if emitted:
                 found += emitted
                 before = emitted[-1]
