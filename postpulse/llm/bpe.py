@@ -28,9 +28,11 @@ PIECE = regex.compile(SPLIT_PATTERN)
 #: White space before a space or line end: which of them joins the next word depends on both.
 WIDE_SPACE = regex.compile(r"\s[ \n]")
 #: Texts whose tokens a worker keeps.
-KEPT_PIECES = 500_000
+KEPT_PIECES = 600_000
 #: States kept at once in a worker; their table starts anew beyond them.
 KEPT_STATES = 300_000
+#: Texts coded at once, which bounds a worker's memory beside its tables.
+CODED_AT_ONCE = 500
 #: Tokens decoded per step of the streaming decoder.
 DECODE_STEP = 8192
 
@@ -414,8 +416,11 @@ class Tokenizer:
         """
         @arrow_udf("token_ids array<int>, decoded_text string")
         def coded(texts: pa.Array) -> pa.Array:
-            ids = self.codec().encode(texts)
-            return pa.StructArray.from_arrays([ids, self.codec().decode(ids)], ["token_ids", "decoded_text"])
+            parts, codec = [], self.codec()
+            for start in range(0, max(1, len(texts)), CODED_AT_ONCE):
+                ids = codec.encode(texts.slice(start, CODED_AT_ONCE))
+                parts.append(pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded_text"]))
+            return pa.concat_arrays(parts)
 
         return coded(column)
 

@@ -35,6 +35,8 @@ NEIGHBOURS = 15
 #: Weight of the clean vote that every text starts with.
 PRIOR = 0.5
 BLOCK = 64
+#: Texts whose words a worker holds at once.
+JUDGED_AT_ONCE = 1000
 #: Share of the examples from which on a term is frequent.
 FREQUENT = 0.3
 
@@ -228,7 +230,7 @@ def score_toxicity(
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = model.value
-        for batch in batches:
+        for batch in (b.slice(start, JUDGED_AT_ONCE) for b in batches for start in range(0, b.num_rows, JUDGED_AT_ONCE)):
             own, spelled, rows = text_terms(batch["text"].to_pylist())
             at, found, evidence = places(own, learned.terms), [], []
             for numbers, uses in rows:
