@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.event_time import post_day
 from postpulse.functions.text import fold, is_hashtag, split_tokens
 from postpulse.operators.ranking import top_k_per_group
-from postpulse.operators.tokens import STRICT_HASHTAG_UNITS, word_tokens
+from postpulse.operators.tokens import STRICT_HASHTAG_UNITS, hashtag_tokens, word_tokens
+from postpulse.plans.workspace import written
 
 MIN_POSTS_TOGETHER = 5
 RELATED_PER_HASHTAG = 10
 KEYWORDS_PER_DAY = 10
+MIN_SET_POSTS = 5
+MIN_SET_SHARE = 0.0012
 LINK = "^HTTPS?://"
 
 
@@ -72,3 +79,36 @@ def daily_keywords(posts: DataFrame, per_day: int = KEYWORDS_PER_DAY) -> DataFra
     order = [F.col("score").desc(), F.col("word").asc()]
     top = top_k_per_group(scored.where(F.col("score") > 0), ["date"], order, per_day)
     return top.orderBy("date", "rank")
+
+
+def frequent_hashtag_sets(
+    posts: DataFrame, min_posts: int = MIN_SET_POSTS, min_share: float = MIN_SET_SHARE, min_size: int = 3
+) -> DataFrame:
+    """Sets of hashtags that many posts carry together: ``hashtags, size, posts``.
+
+    A set is frequent if at least ``min_posts`` posts have all its members, and that is at
+    least ``min_share`` of the posts with any hashtag.  Sets grow by one member at a time:
+    only posts that have a frequent set, and only their frequent hashtags, are looked at
+    for the next size, so the work ends where the frequent sets do.
+    """
+    tagged = posts.where(F.col("text").contains("#")).select(F.monotonically_increasing_id().alias("post"), "text")
+    uses = written(hashtag_tokens(written(tagged, "tagged-posts"), keep=["post"]).distinct(), "post-hashtags")
+    share = Decimal(str(min_share)) * uses.select("post").distinct().count()
+    least = max(min_posts, math.ceil(share))
+
+    def frequent(sets: DataFrame) -> DataFrame:
+        counts = sets.groupBy("hashtags").agg(F.count("*").alias("posts"))
+        return counts.where(F.col("posts") >= least)
+
+    singles = uses.select("post", F.array("hashtag").alias("hashtags"), "hashtag")
+    members = written(singles.join(frequent(singles), "hashtags").select("post", "hashtag"), "frequent-hashtags")
+    sets, found, size = members.select("post", F.array("hashtag").alias("hashtags")), [], 1
+    while size < min_size or not found[-1].isEmpty():
+        size += 1
+        longer = sets.join(members, "post").where(F.col("hashtag") > F.element_at("hashtags", -1))
+        longer = written(longer.select("post", F.array_append("hashtags", F.col("hashtag")).alias("hashtags")), "hashtag-sets")
+        known = written(frequent(longer), "frequent-sets")
+        sets = longer.join(known.select("hashtags"), "hashtags")
+        if size >= min_size:
+            found.append(known.select(F.array_join("hashtags", " ").alias("hashtags"), F.lit(size).alias("size"), "posts"))
+    return reduce(DataFrame.unionByName, found)

@@ -5,86 +5,28 @@ words an estimate exceeds the exact count by less than ``N / 1000`` for ``N`` ke
 uses, and any word whose count exceeds the 20th largest by more than that is in
 the top 20.
 
-``heavy_hitters`` returns every candidate, with a bound that holds for any size of
-summary.  It adds up mergeable Misra-Gries summaries (Misra and Gries 1982;
-mergeability by Agarwal et al., "Mergeable Summaries", PODS 2012): each task folds
-its Arrow batches into at most ``k`` counters, which under-count every item by at
-most ``slack / (k + 1)``, where ``slack`` is the number of uses dropped.  Adding
-``floor(total slack / (k + 1))`` to the summed counters gives an estimate between
-the exact count ``c`` and ``c + N / (k + 1)``.
-
 ``approx_distinct_hashtags_by_date`` uses Spark's HyperLogLog++
 ``approx_count_distinct`` with a 1% relative standard deviation: about 16 KB
 of registers per date, merged on the map side.
+
+Daily distinct counts can't be added up, but their sketches can be merged:
+``hashtag_summaries`` keeps one of at most 16 KB for each day, and
+``distinct_hashtags_in`` answers any range of days from them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.event_time import post_day
 from postpulse.operators.counts import by_frequency
 from postpulse.operators.tokens import ANY_HASHTAG_UNITS, hashtag_tokens, word_tokens
 
-SUMMARY_SIZE = 1000
 TRACKED_WORDS = 10_000
-SUMMARY_SCHEMA = "item string, counter long, slack long"
-
-
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            items = batch["item"]
-            seen += len(items)
-            counters = counters.add(items.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        slack = seen - int(counters.sum())
-        yield pd.DataFrame(
-            {
-                "item": list(counters.index) + [None],
-                "counter": list(counters.values) + [0],
-                "slack": [0] * len(counters) + [slack],
-            }
-        )
-
-    return summarize
-
-
-def merged_summaries(items: DataFrame, k: int = SUMMARY_SIZE) -> DataFrame:
-    """Per-task summaries of column ``item`` added up: ``item, counter, slack``.
-
-    Word rows carry the summed counters; one row with a null ``item``
-    carries the total slack.  The input to the aggregation is at most
-    ``k + 1`` rows per task, whatever the vocabulary.
-    """
-    summaries = items.select("item").mapInPandas(_misra_gries(k), SUMMARY_SCHEMA)
-    return summaries.groupBy("item").agg(
-        F.sum("counter").alias("counter"), F.sum("slack").alias("slack")
-    )
-
-
-def _estimate(counter, total_slack, k: int):
-    return (counter + F.floor(F.coalesce(total_slack, F.lit(0)) / (k + 1))).cast("long")
-
-
-def heavy_hitters(items: DataFrame, k: int = SUMMARY_SIZE) -> DataFrame:
-    """Every word kept by some task's summary, with ``estimate``.
-
-    ``estimate`` is never below the exact count and exceeds it by at most
-    ``N / (k + 1)``.
-    """
-    merged = merged_summaries(items, k)
-    total_slack = merged.where(F.col("item").isNull()).agg(F.sum("slack")).scalar()
-    return merged.where(F.col("item").isNotNull()).select(
-        "item", _estimate(F.col("counter"), total_slack, k).alias("estimate")
-    )
+#: Binary logarithm of a stored sketch's slots: a standard error of 0.8 %.
+SKETCH_BITS = 14
+DAYS_IN_RANGE = 7
 
 
 def approx_top_words(posts: DataFrame, n: int = 20, tracked: int = TRACKED_WORDS) -> DataFrame:
@@ -105,3 +47,25 @@ def approx_distinct_hashtags_by_date(posts: DataFrame, rsd: float = 0.01) -> Dat
     return tags.groupBy("date").agg(
         F.approx_count_distinct("hashtag", rsd).cast("long").alias("distinct_hashtags")
     )
+
+
+def hashtag_summaries(posts: DataFrame) -> DataFrame:
+    """``day, hashtags``: a sketch of the folded hashtags (bare ``#`` included) of each calendar day."""
+    tags = hashtag_tokens(posts.withColumn("day", post_day(F.col("date"))), keep=["day"], min_units=ANY_HASHTAG_UNITS)
+    sketch = F.hll_sketch_agg("hashtag", F.lit(SKETCH_BITS))
+    return tags.where(F.col("day").isNotNull()).groupBy("day").agg(sketch.alias("hashtags"))
+
+
+def weeks(summaries: DataFrame, days: int = DAYS_IN_RANGE) -> DataFrame:
+    """``first_day, last_day`` of the ranges of ``days`` days that end on a day with hashtags."""
+    return summaries.select(F.date_sub("day", days - 1).alias("first_day"), F.col("day").alias("last_day"))
+
+
+def distinct_hashtags_in(summaries: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``first_day, last_day, distinct_hashtags`` of every range, estimated from daily sketches."""
+    spanned = ranges.distinct().withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+    merged = spanned.join(summaries, "day").groupBy("first_day", "last_day").agg(F.hll_union_agg("hashtags").alias("hashtags"))
+    return merged.select(
+        *(F.date_format(c, "yyyy-MM-dd").alias(c) for c in ("first_day", "last_day")),
+        F.hll_sketch_estimate("hashtags").alias("distinct_hashtags"),
+    )

@@ -17,7 +17,7 @@ from postpulse.operators.counts import by_date_then_frequency, by_frequency
 from postpulse.plans.workspace import new_folder
 from postpulse.sources.feed import good_records, list_feed_files, read_feed, with_record_status
 from postpulse.sources.window_export import export_rows, read_export_lines
-from postpulse.streaming import alerts, bursts, change_log, console, dedup, export, ingest, leaderboards
+from postpulse.streaming import alerts, arrivals as arrival_log, bursts, change_log, console, dedup, export, ingest, leaderboards
 from postpulse.streaming.runner import read_parquet_or_empty, run_to_end, stop_after
 
 #: The export keeps only open windows; more state partitions cost time at every trigger.
@@ -266,3 +266,11 @@ def hashtag_spike_alerts(spark: SparkSession, feed_folder: str, restart_after: t
 def outlet_posting_bursts(spark: SparkSession, feed_folder: str, restart_after: tuple[int, ...] = ()) -> DataFrame:
     """Bursts of posts by one outlet, one file per trigger; restarts as for the alerts."""
     return _appended(bursts.start_posting_bursts, bursts.BURSTS, spark, feed_folder, restart_after)
+
+
+def feed_arrival_log(spark: SparkSession, notices: str, table: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Log the arrival of every file that the Parquet files ``notices`` name; return the log."""
+    table = table or new_folder(spark, "arrivals")
+    stream = spark.readStream.schema(arrival_log.ARRIVAL).parquet(notices)
+    run_to_end(arrival_log.start_arrival_log(stream, table, checkpoint or new_folder(spark, "arrivals_checkpoint"), available_now=True))
+    return arrival_log.read_arrivals(spark, table)

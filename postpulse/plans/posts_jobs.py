@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import associations, counts, influence, quality, ranking, rollups, sketches, tokens, trends, windows
-from postpulse.plans.workspace import new_folder
+from postpulse.plans.workspace import new_folder, written
 from postpulse.sources.posts import read_posts
 from postpulse.sources.window_export import export_rows, read_export_lines, write_export
 
@@ -213,3 +213,17 @@ def daily_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts by influence: being mentioned by influential accounts counts for more."""
     return influence.account_influence(posts(spark, data_dir)).orderBy(F.desc("score"), "account")
+
+
+def frequent_hashtag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of three or more hashtags that many posts carry together."""
+    return associations.frequent_hashtag_sets(posts(spark, data_dir))
+
+
+def distinct_hashtags_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of different hashtags in the seven days up to each day.
+
+    The daily summaries are written first; any other range can be answered from them.
+    """
+    summaries = written(sketches.hashtag_summaries(posts(spark, data_dir)), "hashtag_summaries")
+    return sketches.distinct_hashtags_in(summaries, sketches.weeks(summaries))

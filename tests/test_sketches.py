@@ -28,21 +28,6 @@ def test_approx_top_words_bounds(spark):
     _check_top(exact, got, n_tokens, 20, n_tokens / 1000)
 
 
-def test_small_summaries_on_skewed_input(spark):
-    """A summary of five counters per task, over a feed where one word dominates."""
-    rows = [("HOT",)] * 3000 + [(f"W{i % 40}",) for i in range(2000)] + [(f"U{i}",) for i in range(1500)]
-    items = spark.createDataFrame(rows, "item string").repartition(6)
-    k = 5
-    est = dict(tuple(r) for r in sketches.heavy_hitters(items, k).collect())
-    exact = {}
-    for (w,) in rows:
-        exact[w] = exact.get(w, 0) + 1
-    n = len(rows)
-    assert "HOT" in est
-    for w, e in est.items():
-        assert exact[w] <= e <= exact[w] + n / (k + 1)
-
-
 def test_approx_distinct_within_five_percent(spark):
     posts = posts_jobs.posts(spark, H.sf_dir("sf0.01"))
     exact = dict(
@@ -54,3 +39,16 @@ def test_approx_distinct_within_five_percent(spark):
     assert set(got) == set(exact)
     for d, c in exact.items():
         assert abs(got[d] - c) <= 0.05 * c, d
+
+
+def test_any_range_of_days_is_close_to_exact(spark):
+    posts = posts_jobs.posts(spark, H.sf_dir("sf0.01"))
+    summaries = sketches.hashtag_summaries(posts)
+    days = sorted(r.day for r in summaries.collect())
+    ranges = spark.createDataFrame([(days[0], days[-1]), (days[3], days[3]), (days[2], days[40])], "first_day date, last_day date")
+    found = sketches.distinct_hashtags_in(summaries, ranges.union(sketches.weeks(summaries))).collect()
+    uses = tokens.hashtag_tokens(posts, keep=["date"], min_units=1).distinct().collect()
+    assert len(found) == len(days) + 3
+    for r in found:
+        exact = len({u.hashtag for u in uses if u.date and len(u.date) == 10 and r.first_day <= u.date <= r.last_day})
+        assert abs(r.distinct_hashtags - exact) <= 0.05 * exact
