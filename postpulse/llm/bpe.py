@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from postpulse.llm.worker_tables import kept
+
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
@@ -377,8 +379,6 @@ class Tokenizer:
     A vocabulary is a few megabytes whatever the corpus, hence the broadcast.
     """
 
-    _codecs: dict[int, Codec] = {}
-
     def __init__(self, spark: SparkSession, rank_file: str):
         ranks = parse_ranks(row.value for row in spark.read.text(rank_file).toLocalIterator())
         self.shared = spark.sparkContext.broadcast(ranks)
@@ -388,10 +388,7 @@ class Tokenizer:
         return {"shared": self.shared, "key": self.key}
 
     def codec(self) -> Codec:
-        if self.key not in Tokenizer._codecs:
-            Tokenizer._codecs.clear()
-            Tokenizer._codecs[self.key] = Codec(self.shared.value)
-        return Tokenizer._codecs[self.key]
+        return kept(self.key, lambda: Codec(self.shared.value))
 
     def encode(self, column):
         """Token ids of a text column as ``array<int>``; null counts as empty."""

@@ -21,6 +21,7 @@ from postpulse.llm.components import components
 from postpulse.llm.decontamination import spread
 from postpulse.llm.staging import stage
 from postpulse.llm.word_windows import joined, window_hashes, word_hashes
+from postpulse.llm.worker_tables import release
 
 SHINGLE = 5
 #: Least similarity of linked documents, in percent of the union of their sets.
@@ -75,6 +76,7 @@ def sketches(docs: DataFrame) -> DataFrame:
     """Set size, digest of the set and signature of every row."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

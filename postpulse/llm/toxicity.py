@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from postpulse.llm.decontamination import spread, words
 from postpulse.llm.staging import stage
 from postpulse.llm.word_windows import word_hashes
+from postpulse.llm.worker_tables import release
 
 #: Labelled documents learned from; of more, those with the lowest hash.  A search
 #: takes longer with more of them, and clean texts are misjudged with far fewer.
@@ -229,6 +230,7 @@ def score_toxicity(
     model = docs.sparkSession.sparkContext.broadcast(learn(examples.where(F.length("terms") > 0).distinct().collect()))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         learned = model.value
         for batch in (b.slice(start, JUDGED_AT_ONCE) for b in batches for start in range(0, b.num_rows, JUDGED_AT_ONCE)):
             own, spelled, rows = text_terms(batch["text"].to_pylist())
